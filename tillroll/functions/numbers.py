@@ -30,6 +30,12 @@ def parse_strict_number(text) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
+def _decimal_pattern(value: Column) -> Column:
+    """``format_number`` with the ``0.00`` pattern: no grouping separators,
+    at least one integer digit, two decimals."""
+    return F.call_function("format_number", value, F.lit("0.00"))
+
+
 def format_two_decimals(value) -> Column:
     """Render a double with exactly two decimals, rounding half away from zero.
 
@@ -37,20 +43,30 @@ def format_two_decimals(value) -> Column:
     just below 1.005) gives ``1.00`` while 0.125 (stored exactly) gives
     ``0.13``.  ``format_number`` with a ``0.00`` pattern rounds the exact
     value half-to-even; the two rules differ only on exact ties, which are
-    the odd multiples of 1/8, and those are rounded here by ``round`` (half
-    away from zero).  NaN gives ``NaN`` and NULL stays NULL.
+    the odd multiples of 1/8, and those are spelled out here directly.
+    NaN gives ``NaN`` and NULL stays NULL.
     """
     value = _col(value)
-    eighths = value * F.lit(8.0)
-    exact_tie = (F.abs(eighths) % F.lit(2.0)) == F.lit(1.0)
-    tie_rounded = F.format_number(F.round(value, 2), "0.00")
+    magnitude = F.abs(value)
+    whole = F.floor(magnitude)
+    # Eighths in the fraction; an odd count is an exact tie at two decimals.
+    eighths = (magnitude - whole) * F.lit(8.0)
+    exact_tie = (eighths % F.lit(2.0)) == F.lit(1.0)
+    # An exact tie has a fraction of .125, .375, .625 or .875; away from zero
+    # these round to .13, .38, .63 and .88.
+    tie_decimals = F.element_at(F.create_map(
+        F.lit(1), F.lit("13"), F.lit(3), F.lit("38"), F.lit(5), F.lit("63"), F.lit(7), F.lit("88")
+    ), eighths.cast("int"))
+    tie_rounded = F.concat(
+        F.when(value < 0, F.lit("-")).otherwise(F.lit("")), whole.cast("long").cast("string"), F.lit("."), tie_decimals
+    )
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(value), F.lit("NaN"))
         .when(value == F.lit(float("inf")), F.lit("Infinity"))
         .when(value == F.lit(float("-inf")), F.lit("-Infinity"))
         .when(exact_tie, tie_rounded)
-        .otherwise(F.format_number(value, "0.00"))
+        .otherwise(_decimal_pattern(value))
     )
 
 
