@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.quality import resent_lines
+from tillroll.plans import ingest
 from tillroll.plans import run_report as RR
 from tillroll.plans.settings import LOOKBACK_MONTHS, REPORT_AS_OF
 from tillroll.schemas import ITEM_FIELDS, RECEIPT_FIELDS
@@ -132,3 +133,22 @@ def run_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = RR.read_written_report(spark, report, path, "json")
         parts.append(rows.select(F.lit(report).alias("report"), "position", "key", "value"))
     return reduce(DataFrame.unionByName, parts).orderBy("report", "position")
+
+
+def _ingest_job(spark: SparkSession, lines: DataFrame, fields, name: str) -> DataFrame:
+    root = fresh_dir(spark, f"{name}-ingest")
+    ingest.ingest_uploads(lines, root, fields)
+    # A second run finds every file in the ledger and loads nothing.
+    ingest.ingest_uploads(lines, root, fields)
+    return ingest.ingested_table(spark, root, fields)
+
+
+def ingest_receipt_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt uploads loaded file by file into a typed table; rerunning the
+    load adds nothing."""
+    return _ingest_job(spark, receipt_lines_of(spark, tables_dir), RECEIPT_FIELDS, "receipts")
+
+
+def ingest_item_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item uploads loaded file by file into a typed table."""
+    return _ingest_job(spark, item_lines_of(spark, tables_dir), ITEM_FIELDS, "receipt_items")
