@@ -321,14 +321,12 @@ def barcode_monthly_prices(items: DataFrame, receipts: DataFrame, start: str = "
     pairs = kept_items.join(kept_receipts, F.col("rewards_receipt_id") == F.col("receipt_id"), "inner").select(
         "barcode", "month", "unit"
     )
-    stats = pairs.groupBy("barcode", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.min("unit").alias("min_unit"), F.max("unit").alias("max_unit")
-    )
     # Cent-wide buckets: only the rows of one cent value are ranked exactly.
-    median = lower_median(pairs, ["barcode", "month"], "unit", F.floor(F.least(F.col("unit") * 100, F.lit(1e15))))
-    return stats.join(median.select("barcode", "month", F.col("median").alias("median_unit")),
-                      ["barcode", "month"], "left").select(
-        "barcode", "month", "n", "median_unit", "min_unit", "max_unit"
+    bucket = F.floor(F.least(F.col("unit") * 100, F.lit(1e15)))
+    stats = lower_median(pairs, ["barcode", "month"], "unit", bucket)
+    return stats.select(
+        "barcode", "month", "n", F.col("median").alias("median_unit"),
+        F.col("low").alias("min_unit"), F.col("high").alias("max_unit"),
     )
 
 

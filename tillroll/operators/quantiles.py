@@ -14,29 +14,36 @@ from pyspark.sql import functions as F
 
 
 def lower_median(df: DataFrame, keys: list[str], value: str, bucket: Column) -> DataFrame:
-    """Per group of ``keys``: ``(keys..., n, median)`` where ``median`` is
-    the smallest value ``L`` such that at least half of the rows are <= L.
+    """Per group of ``keys``: ``(keys..., n, median, low, high)`` where
+    ``median`` is the smallest value ``L`` such that at least half of the
+    rows are <= L, and ``low`` and ``high`` are the extremes.
 
     ``bucket`` must be a coarse, non-decreasing function of ``value`` (for
     example the whole hours of a lag); it bounds how many rows are ranked
     exactly.  Rows with a NULL value are ignored.
     """
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), bucket.alias("_b"))
-    counts = v.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    counts = v.groupBy(*keys, "_b").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
     counted = counts.select(
         *keys, "_b", "_c",
         F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
+        F.sum("_c").over(whole).alias("_n"),
+        F.min("_lo").over(whole).alias("_low"),
+        F.max("_hi").over(whole).alias("_high"),
     )
     wanted = F.floor((F.col("_n") + 1) / 2)
     target = counted.where((F.col("_cum") >= wanted) & (F.col("_cum") - F.col("_c") < wanted)).select(
-        *keys, "_b", (wanted - (F.col("_cum") - F.col("_c"))).alias("_r"), "_n"
+        *keys, "_b", (wanted - (F.col("_cum") - F.col("_c"))).alias("_r"), "_n", "_low", "_high"
     )
     candidates = v.join(target, [*keys, "_b"], "inner")
     ranked = candidates.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*keys).orderBy("_v"))
     )
     return ranked.where(F.col("_rn") == F.col("_r")).select(
-        *keys, F.col("_n").alias("n"), F.col("_v").alias("median")
+        *keys, F.col("_n").alias("n"), F.col("_v").alias("median"),
+        F.col("_low").alias("low"), F.col("_high").alias("high"),
     )
