@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, baskets, classify, clusters, merge
+from tillroll.operators import approx, baskets, classify, clusters, forecast, merge, segments, stores
 from tillroll.plans.reports import items_of, receipts_of
 from tillroll.plans.settings import LOOKBACK_MONTHS, REPORT_AS_OF
 from tillroll.plans.uploads import item_lines_of, receipt_lines_of
@@ -77,3 +77,23 @@ def upsert_receipt_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "items-merged")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def store_name_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw store-name spellings matched to chains."""
+    return stores.store_name_matches(receipts_of(spark, tables_dir))
+
+
+def state_spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next three months of receipt totals per state from a linear trend."""
+    return forecast.state_spend_forecast(receipts_of(spark, tables_dir))
+
+
+def user_spend_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users clustered into spending segments."""
+    return segments.user_spend_segments(receipts_of(spark, tables_dir), items_of(spark, tables_dir))
+
+
+def receipt_anomaly_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomaly scores of current receipt records."""
+    return segments.receipt_anomaly_scores(receipts_of(spark, tables_dir), items_of(spark, tables_dir))
