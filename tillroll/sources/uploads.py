@@ -139,7 +139,7 @@ def loadable_lines(scanned: DataFrame, fields) -> DataFrame:
     return scanned.where(F.size("bad_cells") == 0).select("file_name", "line_no", *names)
 
 
-def scan_receipts_by_header(lines: DataFrame, names=None) -> DataFrame:
+def scan_receipts_by_header(lines: DataFrame, names=None, max_broadcast_files: int = 200_000) -> DataFrame:
     """Read receipt uploads as text columns named by each file's header.
 
     Header names are lower-cased; ``names`` lists the output columns (the 16
@@ -156,8 +156,11 @@ def scan_receipts_by_header(lines: DataFrame, names=None) -> DataFrame:
         "file_name", *[F.array_position("header", F.lit(n)).alias(f"pos_{n}") for n in names]
     )
     parsed = data_lines(lines).select("file_name", "line_no", split_csv_cells("text").alias("cells"))
-    # One header row per file: adaptive execution broadcasts this side when
-    # its measured size is small and splits skewed files otherwise.
+    # One header row per file.  A file's lines must not meet in one task, so
+    # the headers are broadcast when their count is checked to be small;
+    # otherwise adaptive execution splits the skewed file partitions.
+    if positions.count() <= max_broadcast_files:
+        positions = F.broadcast(positions)
     joined = parsed.join(positions, "file_name", "inner")
     return joined.select(
         "file_name",
