@@ -132,3 +132,33 @@ def test_hand_made_upload_typing(spark):
     assert r2.store_name == 'The "Best", Mart' and r2.digital_receipt is False
     assert receipts.where("receipt_id = 'r4'").first().store_zip == "02108"
     assert receipts.where("size(bad_cells) > 0").count() == 0
+
+
+def test_csv_files_type_like_upload_lines(spark, scratch):
+    from tillroll.sources.csv_files import read_csv_by_header, read_items_csv, read_receipts_csv
+
+    for name, text in (("receipts", RECEIPTS_CSV), ("items", ITEMS_CSV)):
+        with open(f"{scratch}/{name}.csv", "w") as fh:
+            fh.write(text + "\n")
+    receipts = read_receipts_csv(spark, f"{scratch}/receipts.csv")
+    items = read_items_csv(spark, f"{scratch}/items.csv")
+    from_lines = scan_receipts_by_position(_upload(spark, "r.csv", RECEIPTS_CSV)).drop("file_name", "line_no")
+    assert sorted(map(tuple, receipts.collect()), key=str) == sorted(map(tuple, from_lines.collect()), key=str)
+    assert_rows_match(R.state_totals(receipts, 1, AS_OF).collect(), [("WI", 125.0), ("IL", 50.25), ("MA", 50.25)])
+    assert R.category_discounts(items, receipts, 1, AS_OF).count() == 4
+    named = read_csv_by_header(spark, f"{scratch}/receipts.csv")
+    assert named.columns == RECEIPT_COLUMNS
+    assert named.where("receipt_id = 'r1'").first().store_number == "007"
+
+
+def test_csv_files_fail_on_bad_cells(spark, scratch):
+    from tillroll.sources.csv_files import read_receipts_csv
+
+    # A made-up receipt whose total is not a number.
+    bad = RECEIPTS_CSV.replace(",100.00,", ",abc,")
+    with open(f"{scratch}/bad.csv", "w") as fh:
+        fh.write(bad + "\n")
+    lenient = read_receipts_csv(spark, f"{scratch}/bad.csv")
+    assert lenient.where("receipt_id = 'r1'").first().bad_cells == ["receipt_total"]
+    with pytest.raises(Exception):
+        read_receipts_csv(spark, f"{scratch}/bad.csv", on_error="fail").collect()

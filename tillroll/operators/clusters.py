@@ -8,7 +8,8 @@ No pairs are enumerated.  Within one (user, total, day) block the rows are
 ordered by purchase time and a link between time-neighbours is enough: any
 two rows within five minutes are joined through the rows between them.
 Blocks of neighbouring days are bridged the same way by their last and first
-rows.  The components are then found by label propagation over an id-block
+rows.  Sessions that cannot link two different ids (one id, no bridge) are
+dropped before the iterations.  The components are then found by label propagation over an id-block
 graph, a few joins per round, with lineage cut at each round.
 """
 
@@ -106,7 +107,14 @@ def duplicate_upload_clusters(receipts: DataFrame, gap_minutes: int = 5) -> Data
         _node(F.lit("s"), F.col("user_id"), F.col("receipt_total"), F.col("next_day"),
               F.col("next_first_session")).alias("dst"),
     )
-    components = connected_components(member_edges.union(bridges))
+    # Only sessions holding two or more ids, or bridged to another day, can
+    # join two different ids; the rest are dropped before the iterations.
+    bridged = bridges.select(F.col("src").alias("dst")).union(bridges.select("dst"))
+    shared = member_edges.groupBy("dst").agg(F.countDistinct("src").alias("_ids")).where(F.col("_ids") >= 2) \
+        .select("dst")
+    linking = shared.union(bridged).distinct()
+    edges = member_edges.join(linking, "dst", "left_semi").union(bridges)
+    components = connected_components(edges)
     ids = components.where(F.col("node").startswith("r\u0001")).select(
         F.substring(F.col("node"), 3, 1 << 30).alias("receipt_id"), "component"
     )

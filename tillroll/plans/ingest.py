@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from tillroll.schemas import ITEM_FIELDS, RECEIPT_FIELDS
 from tillroll.sources.uploads import scan_items_by_position, scan_receipts_by_position

@@ -62,7 +62,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed_cell(raw: Column, dtype):
+def typed_cell(raw: Column, dtype):
     """(typed value, failed) for one raw cell of the given Spark type."""
     if isinstance(dtype, T.IntegerType):
         value = parse_strict_int(raw)
@@ -85,7 +85,7 @@ def _scan_by_position(lines: DataFrame, fields, keep_text: bool) -> DataFrame:
     )
     typed, failures, kinds = [], [], []
     for i, (name, dtype) in enumerate(fields):
-        value, failed = _typed_cell(F.get(F.col("cells"), i), dtype)
+        value, failed = typed_cell(F.get(F.col("cells"), i), dtype)
         typed.append(value.cast(dtype).alias(name))
         failures.append(F.when(failed, F.lit(name)))
         kinds.append((failed, dtype))

@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions.dates import lookback_cutoff
 from tillroll.operators import reports as R
-from tillroll.schemas import RECEIPT_COLUMNS, RECEIPT_FIELDS, UPLOAD_LINES_SCHEMA
+from tillroll.schemas import RECEIPT_FIELDS, UPLOAD_LINES_SCHEMA
 from tillroll.sources.uploads import scan_items_by_position, scan_receipts_by_position
 
 
@@ -253,5 +253,4 @@ __all__ = [
     "hourly_scans_stream",
     "latest_epoch",
     "latest_per_key",
-    "RECEIPT_COLUMNS",
 ]
