@@ -198,3 +198,12 @@ def test_sample_is_seeded(spark, medium_dir, fraction):
     a = approx.sampled_state_totals(receipts, 20, "2021-07-01 00:00:00", fraction).collect()
     b = approx.sampled_state_totals(receipts, 20, "2021-07-01 00:00:00", fraction).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # A made-up path graph n0 - n1 - ... - n39 plus a separate pair.
+    edges = [(f"n{i:02d}", f"n{i + 1:02d}") for i in range(39)] + [("x1", "x2")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in clusters.connected_components(df).collect()}
+    assert {got[f"n{i:02d}"] for i in range(40)} == {"n00"}
+    assert got["x1"] == got["x2"] == "x1"

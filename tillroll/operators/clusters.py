@@ -40,25 +40,32 @@ def _node(*parts) -> F.Column:
     return F.concat_ws("\u0001", *[p.cast("string") for p in parts])
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``(src, dst)``
     string edges: ``(node, component)`` where the component is the smallest
     node of its component.
 
     Each round every node takes the smallest label among itself and its
-    neighbours; the loop stops when no label changes.  The label table is
-    checkpointed each round so that lineage stays short and a lost executor
-    only recomputes one round.
+    neighbours, then the label of its label (a shortcut that halves the
+    remaining distance).  Labels only decrease and stay inside their
+    component, so the loop ends, exactly, when a round changes nothing.
+    The label table is checkpointed each round so that lineage stays short
+    and a lost executor only recomputes one round.
     """
     shared_root(edges.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.union(edges.select("src", F.col("src").alias("dst"))).distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         proposed = (
             both.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("label").alias("label"))
+        )
+        hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
+        proposed = (
+            proposed.join(hop, "label", "left")
+            .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
             .checkpoint()
         )
         changed = proposed.join(labels.withColumnRenamed("label", "old"), "node").where(
@@ -67,8 +74,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         done = changed.limit(1).count() == 0
         labels = proposed
         if done:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def duplicate_upload_clusters(receipts: DataFrame, gap_minutes: int = 5) -> DataFrame:
