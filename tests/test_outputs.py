@@ -67,3 +67,12 @@ def test_with_position_spans_partitions(spark):
     got = with_position(df).collect()
     assert [r.position for r in got] == list(range(1, 1001))
     assert [r.v for r in got] == list(range(0, 2000, 2))
+
+
+def test_overwrite_leaves_foreign_folders_alone(spark, scratch):
+    os.makedirs(f"{scratch}/notes.csv")
+    with open(f"{scratch}/notes.csv/keep.txt", "w") as fh:
+        fh.write("made up for the test")
+    with pytest.raises(ValueError):
+        write_report(spark.range(3).selectExpr("CAST(id AS STRING) AS k"), f"{scratch}/notes.csv", "csv")
+    assert os.path.exists(f"{scratch}/notes.csv/keep.txt")
