@@ -89,7 +89,8 @@ def _scan_by_position(lines: DataFrame, fields, keep_text: bool) -> DataFrame:
         typed.append(value.cast(dtype).alias(name))
         failures.append(F.when(failed, F.lit(name)))
         kinds.append((failed, dtype))
-    extra = F.exists(F.filter("cells", lambda c, i: i >= n), lambda c: c.isNotNull())
+    beyond = F.slice("cells", n + 1, F.greatest(F.size("cells") - n, F.lit(0)))
+    extra = F.size(F.array_compact(beyond)) > 0
     failures.append(F.when(extra, F.lit("extra")))
     bad_number = F.lit(False)
     bad_date = F.lit(False)
