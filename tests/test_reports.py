@@ -37,3 +37,19 @@ def test_top_lists(spark, medium_dir):
 def test_join_items_receipts(spark, odd_dir):
     actual = jobs.join_items_receipts_job(spark, odd_dir).collect()
     assert_rows_match(actual, duck_rows(odd_dir, R.JOIN_ITEMS_RECEIPTS_SQL), ordered=False)
+
+
+def test_null_safe_discounts_match_sql(spark, odd_dir):
+    actual = jobs.category_discounts_null_safe_job(spark, odd_dir).collect()
+    assert_rows_match(actual, duck_rows(odd_dir, R.CATEGORY_DISCOUNTS_NULL_SAFE_SQL), tol=1e-9)
+
+
+def test_legacy_report_lines_follow_report_order(spark, medium_dir):
+    from tillroll.plans.exports import legacy_report_lines_job
+
+    rows = legacy_report_lines_job(spark, medium_dir).collect()
+    users = jobs.user_totals_job(spark, medium_dir).collect()
+    lines = sorted((r.position, r.line) for r in rows if r.report == 2 and r.layout == "csv")
+    expected = [f"{'null' if u.user_id is None else u.user_id},{'null' if u.purchase is None else repr(u.purchase)}"
+                for u in users]
+    assert [line for _, line in lines] == expected

@@ -55,6 +55,16 @@ SELECT i.rewards_receipt_id, i.item_index, i.category, i.quantity, i.item_price,
 FROM receipt_items i JOIN receipts r ON i.rewards_receipt_id = r.receipt_id
 """
 
+CATEGORY_DISCOUNTS_NULL_SAFE_SQL = """
+SELECT category, 1 - sum(discounted_price) / nullif(sum(item_price), 0) AS discount
+FROM receipt_items JOIN receipts ON rewards_receipt_id IS NOT DISTINCT FROM receipt_id
+WHERE receipt_purchase_date > TIMESTAMP '2019-11-01 00:00:00'
+  AND category IS NOT NULL AND discounted_price IS NOT NULL
+  AND item_price IS NOT NULL AND item_price <> 0
+GROUP BY category
+ORDER BY discount DESC NULLS LAST, category
+"""
+
 TOP_DISCOUNT_CATEGORIES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY discount DESC NULLS LAST, category) AS INTEGER) AS rank,
        category, discount
@@ -105,22 +115,19 @@ def state_totals(receipts: DataFrame, months: int = 20, as_of=None) -> DataFrame
     )
 
 
-def join_items_receipts(items: DataFrame, receipts: DataFrame, null_safe: bool = False) -> DataFrame:
+def join_items_receipts(items: DataFrame, receipts: DataFrame) -> DataFrame:
     """Pair every item with every receipt row of the same id.
 
     The match is exact text; a receipt id on two rows pairs its items twice,
-    and items without a receipt drop out.  NULL ids never match unless
-    ``null_safe`` is set.  Both tables grow with the data, so the join is a
-    shuffle join; adaptive execution switches to a broadcast only when the
-    filtered receipts side measures small at run time.
+    items without a receipt drop out and NULL ids never match (a NULL-keyed
+    match would pair every id-less item with every id-less receipt).  Both
+    tables grow with the data, so the join is a shuffle join; adaptive
+    execution switches to a broadcast only when the receipts side measures
+    small at run time.
     """
     i = items.alias("i")
     r = receipts.alias("r")
-    if null_safe:
-        condition = F.col("i.rewards_receipt_id").eqNullSafe(F.col("r.receipt_id"))
-    else:
-        condition = F.col("i.rewards_receipt_id") == F.col("r.receipt_id")
-    return i.join(r, condition, "inner")
+    return i.join(r, F.col("i.rewards_receipt_id") == F.col("r.receipt_id"), "inner")
 
 
 def item_receipt_pairs(items: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -144,30 +151,54 @@ def discount_ratio(discounted_sum: Column, price_sum: Column) -> Column:
     return F.lit(1.0) - F.try_divide(discounted_sum, price_sum)
 
 
-def priced_recent_pairs(items: DataFrame, receipts: DataFrame, months: int, as_of, key: str,
-                        null_safe: bool = False) -> DataFrame:
+def priced_recent_pairs(items: DataFrame, receipts: DataFrame, months: int, as_of, key: str) -> DataFrame:
     """Item/receipt pairs purchased after the cutoff whose ``key``,
     discounted price and non-zero price are all present.
 
     The item-side filters and the receipt date filter are applied before the
     join so that only the needed rows and columns are shuffled.
     """
+    kept_items = _priced_items(items, key)
+    receipt_cols = ["receipt_id", "store_state", "user_id"]
+    kept_receipts = _recent(receipts, "receipt_purchase_date", months, as_of).select(*receipt_cols)
+    i = kept_items.alias("i")
+    r = kept_receipts.alias("r")
+    condition = F.col("i.rewards_receipt_id") == F.col("r.receipt_id")
+    return i.join(r, condition, "inner").select("i.*", "r.store_state", "r.user_id")
+
+
+def _priced_items(items: DataFrame, key: str) -> DataFrame:
     item_cols = {"rewards_receipt_id", "discounted_price", "item_price", key}
-    kept_items = items.where(
+    return items.where(
         F.col(key).isNotNull()
         & F.col("discounted_price").isNotNull()
         & F.col("item_price").isNotNull()
         & (F.col("item_price") != 0)
     ).select(*sorted(item_cols))
-    receipt_cols = ["receipt_id", "store_state", "user_id"]
-    kept_receipts = _recent(receipts, "receipt_purchase_date", months, as_of).select(*receipt_cols)
-    i = kept_items.alias("i")
-    r = kept_receipts.alias("r")
-    if null_safe:
-        condition = F.col("i.rewards_receipt_id").eqNullSafe(F.col("r.receipt_id"))
-    else:
-        condition = F.col("i.rewards_receipt_id") == F.col("r.receipt_id")
-    return i.join(r, condition, "inner").select("i.*", "r.store_state", "r.user_id")
+
+
+def _null_safe_weighted_items(items: DataFrame, receipts: DataFrame, months: int, as_of, key: str) -> DataFrame:
+    """Items weighted by the number of recent receipt rows sharing their id,
+    NULL ids matching each other.
+
+    Receipts are first counted per id (one row per id, one row for all NULL
+    ids), so each item meets at most one row: the many-to-many pairing of
+    id-less items with id-less receipts becomes a multiplication, never an
+    enumeration of pairs.
+    """
+    counts = (
+        _recent(receipts, "receipt_purchase_date", months, as_of)
+        .groupBy("receipt_id")
+        .agg(F.count(F.lit(1)).alias("n_receipts"))
+    )
+    i = _priced_items(items, key).alias("i")
+    c = counts.alias("c")
+    joined = i.join(c, F.col("i.rewards_receipt_id").eqNullSafe(F.col("c.receipt_id")), "inner")
+    return joined.select(
+        F.col(f"i.{key}").alias(key),
+        (F.col("i.discounted_price") * F.col("c.n_receipts")).alias("discounted_price"),
+        (F.col("i.item_price") * F.col("c.n_receipts")).alias("item_price"),
+    )
 
 
 def category_discounts(items: DataFrame, receipts: DataFrame, months: int = 20, as_of=None,
@@ -176,9 +207,13 @@ def category_discounts(items: DataFrame, receipts: DataFrame, months: int = 20,
     category: ``1 - sum(discounted_price) / sum(item_price)``.
 
     Quantity is ignored; negative prices stay; NULL when the prices sum to
-    zero.  Largest first, NULL last, ties by category.
+    zero.  Largest first, NULL last, ties by category.  With ``null_safe``,
+    items without a receipt id pair with every recent receipt without one.
     """
-    pairs = priced_recent_pairs(items, receipts, months, as_of, "category", null_safe)
+    if null_safe:
+        pairs = _null_safe_weighted_items(items, receipts, months, as_of, "category")
+    else:
+        pairs = priced_recent_pairs(items, receipts, months, as_of, "category")
     return (
         pairs.groupBy("category")
         .agg(discount_ratio(F.sum("discounted_price"), F.sum("item_price")).alias("discount"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import reports as R
-from tillroll.plans.reports import receipts_of
+from tillroll.plans.reports import items_of, receipts_of
 from tillroll.plans.settings import LOOKBACK_MONTHS, REPORT_AS_OF
 from tillroll.session import fresh_dir
 from tillroll.sinks.writers import (
@@ -63,3 +63,27 @@ def export_report_formats_job(spark: SparkSession, tables_dir: str) -> DataFrame
         read = with_position(read_report(spark, path, fmt, report.schema))
         parts.append(read.select(F.lit(fmt).alias("format"), "position", "user_id", "purchase"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def legacy_report_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three reports rendered in each legacy one-line layout:
+    ``(report, layout, position, line)``, position in report order."""
+    receipts = receipts_of(spark, tables_dir)
+    items = items_of(spark, tables_dir)
+    specs = [
+        (0, R.state_totals(receipts, LOOKBACK_MONTHS, REPORT_AS_OF), "state", "total",
+         [F.col("total").desc(), F.col("state").asc()]),
+        (1, R.category_discounts(items, receipts, LOOKBACK_MONTHS, REPORT_AS_OF), "category", "discount",
+         [F.col("discount").desc_nulls_last(), F.col("category").asc()]),
+        (2, R.user_totals(receipts, LOOKBACK_MONTHS, REPORT_AS_OF), "user_id", "purchase",
+         [F.col("purchase").desc_nulls_last(), F.col("user_id").asc_nulls_last()]),
+    ]
+    parts = []
+    for report, df, key, value, order in specs:
+        numbered = with_position(df.orderBy(*order).select(key, value))
+        for layout in TEXT_LAYOUTS:
+            parts.append(numbered.select(
+                F.lit(report).alias("report"), F.lit(layout).alias("layout"), "position",
+                render_text_line(layout, F.col(key), F.col(value)).alias("line"),
+            ))
+    return reduce(DataFrame.unionByName, parts)

@@ -52,3 +52,10 @@ def top_discount_categories_job(spark: SparkSession, tables_dir: str) -> DataFra
 def top_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 70 users with the largest receipt totals."""
     return R.top_users(receipts_of(spark, tables_dir), LOOKBACK_MONTHS, REPORT_AS_OF, k=70)
+
+
+def category_discounts_null_safe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category discounts where items without a receipt id pair with every
+    receipt without an id, as the legacy pair-RDD join matched them."""
+    return R.category_discounts(items_of(spark, tables_dir), receipts_of(spark, tables_dir),
+                                LOOKBACK_MONTHS, REPORT_AS_OF, null_safe=True)
