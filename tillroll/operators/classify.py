@@ -32,7 +32,7 @@ def labelled_items(items: DataFrame) -> DataFrame:
     )
 
 
-def train_description_model(training: DataFrame, num_features: int = 1 << 18):
+def train_description_model(training: DataFrame, num_features: int = 1 << 16):
     """Fit the word model on ``(receipt_description, label)`` rows.
 
     Returns a pipeline model that adds ``word_label`` to rows holding a

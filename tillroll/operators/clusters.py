@@ -53,8 +53,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and a lost executor only recomputes one round.
     """
     shared_root(edges.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.union(edges.select("src", F.col("src").alias("dst"))).distinct().checkpoint()
+    # Both directions and a self loop per node, from one pass over the edges.
+    directed = F.explode(F.array(
+        F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+        F.struct(F.col("dst").alias("a"), F.col("src").alias("b")),
+        F.struct(F.col("src").alias("a"), F.col("src").alias("b")),
+    ))
+    both = edges.select(directed.alias("e")).select(F.col("e.a").alias("src"), F.col("e.b").alias("dst"))
+    both = both.distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         proposed = (
@@ -87,7 +93,11 @@ def duplicate_upload_clusters(receipts: DataFrame, gap_minutes: int = 5) -> Data
         & F.col("receipt_total").isNotNull() & F.col("receipt_purchase_date").isNotNull()
     ).select("receipt_id", "user_id", "receipt_total", "receipt_purchase_date",
              F.col("receipt_purchase_date").cast("date").alias("_day"))
-    sessions = _sessions(rows, gap_seconds)
+    # The session table feeds the id edges, the day bridges and the pruning;
+    # it is written once to the checkpoint folder instead of being
+    # recomputed (and re-sorted) for each of them.
+    shared_root(receipts.sparkSession)
+    sessions = _sessions(rows, gap_seconds).checkpoint()
     session_node = _node(F.lit("s"), F.col("user_id"), F.col("receipt_total"), F.col("_day"), F.col("_session"))
     id_node = _node(F.lit("r"), F.col("receipt_id"))
     member_edges = sessions.select(id_node.alias("src"), session_node.alias("dst"))
