@@ -8,9 +8,11 @@ No pairs are enumerated.  Within one (user, total, day) block the rows are
 ordered by purchase time and a link between time-neighbours is enough: any
 two rows within five minutes are joined through the rows between them.
 Blocks of neighbouring days are bridged the same way by their last and first
-rows.  Sessions that cannot link two different ids (one id, no bridge) are
-dropped before the iterations.  The components are then found by label propagation over an id-block
-graph, a few joins per round, with lineage cut at each round.
+rows.  Each session links its ids to its smallest id (a star, one edge per
+id), bridges link the smallest ids of bridged sessions, and sessions with a
+single id add nothing.  The components of that id graph are found by label
+propagation with shortcuts, a few joins per round, with lineage cut at
+each round.
 """
 
 from __future__ import annotations
@@ -36,10 +38,6 @@ def _sessions(rows: DataFrame, gap_seconds: int) -> DataFrame:
     return tagged.withColumn("_session", F.sum("_start").over(running))
 
 
-def _node(*parts) -> F.Column:
-    return F.concat_ws("\u0001", *[p.cast("string") for p in parts])
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``(src, dst)``
     string edges: ``(node, component)`` where the component is the smallest
@@ -61,6 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ))
     both = edges.select(directed.alias("e")).select(F.col("e.a").alias("src"), F.col("e.b").alias("dst"))
     both = both.distinct().checkpoint()
+    if both.limit(1).count() == 0:
+        return both.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         proposed = (
@@ -97,46 +97,36 @@ def duplicate_upload_clusters(receipts: DataFrame, gap_minutes: int = 5) -> Data
     # it is written once to the checkpoint folder instead of being
     # recomputed (and re-sorted) for each of them.
     shared_root(receipts.sparkSession)
+    block = ["user_id", "receipt_total", "_day"]
+    session = [*block, "_session"]
     sessions = _sessions(rows, gap_seconds).checkpoint()
-    session_node = _node(F.lit("s"), F.col("user_id"), F.col("receipt_total"), F.col("_day"), F.col("_session"))
-    id_node = _node(F.lit("r"), F.col("receipt_id"))
-    member_edges = sessions.select(id_node.alias("src"), session_node.alias("dst"))
 
+    # One row per session: its smallest id (the head every other id of the
+    # session links to, a star with one edge per id), its largest id and its
+    # first and last purchase time.
+    heads = sessions.groupBy(*session).agg(
+        F.min("receipt_id").alias("head"), F.max("receipt_id").alias("tail"),
+        F.min("receipt_purchase_date").alias("first_ts"), F.max("receipt_purchase_date").alias("last_ts"),
+    )
     # Bridge the last session of a day to the first session of the next day
-    # when the two rows are close enough.
-    block = ["user_id", "receipt_total", "_day"]
-    ends = sessions.groupBy(*block).agg(
-        F.min(F.struct("receipt_purchase_date", "_session")).alias("first"),
-        F.max(F.struct("receipt_purchase_date", "_session")).alias("last"),
+    # when their rows are close enough; both are found from the session rows.
+    ends = heads.groupBy(*block).agg(
+        F.min(F.struct("first_ts", "head")).alias("first"),
+        F.max(F.struct("last_ts", "head")).alias("last"),
     )
-    nxt = ends.select(
-        "user_id", "receipt_total", F.date_sub("_day", 1).alias("_day"),
-        F.col("first.receipt_purchase_date").alias("next_first_ts"),
-        F.col("first._session").alias("next_first_session"),
-        F.col("_day").alias("next_day"),
+    following = ends.select(
+        "user_id", "receipt_total", F.date_sub("_day", 1).alias("_day"), F.col("first").alias("next_first")
     )
-    bridges = ends.join(nxt, block).where(
-        F.timestamp_diff("MICROSECOND", F.col("last.receipt_purchase_date"), F.col("next_first_ts"))
+    bridge_edges = ends.join(following, block).where(
+        F.timestamp_diff("MICROSECOND", F.col("last.last_ts"), F.col("next_first.first_ts"))
         <= F.lit(gap_seconds * 1_000_000)
-    ).select(
-        _node(F.lit("s"), F.col("user_id"), F.col("receipt_total"), F.col("_day"), F.col("last._session")).alias("src"),
-        _node(F.lit("s"), F.col("user_id"), F.col("receipt_total"), F.col("next_day"),
-              F.col("next_first_session")).alias("dst"),
-    )
-    # Only sessions holding two or more ids, or bridged to another day, can
-    # join two different ids; the rest are dropped before the iterations.
-    bridged = bridges.select(F.col("src").alias("dst")).union(bridges.select("dst"))
-    shared = member_edges.groupBy("dst").agg(F.countDistinct("src").alias("_ids")).where(F.col("_ids") >= 2) \
-        .select("dst")
-    linking = shared.union(bridged).distinct()
-    edges = member_edges.join(linking, "dst", "left_semi").union(bridges)
-    components = connected_components(edges)
-    ids = components.where(F.col("node").startswith("r\u0001")).select(
-        F.substring(F.col("node"), 3, 1 << 30).alias("receipt_id"), "component"
-    )
-    sized = ids.groupBy("component").agg(
-        F.min("receipt_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
-    )
-    return ids.join(sized.where(F.col("cluster_size") >= 2), "component").select(
-        "receipt_id", "cluster_id", "cluster_size"
+    ).select(F.col("last.head").alias("src"), F.col("next_first.head").alias("dst"))
+    # A session with a single id links nothing by itself (a bridge carries
+    # its head), so only shared sessions contribute star edges.
+    shared = heads.where(F.col("head") != F.col("tail")).select(*session, "head")
+    star_edges = sessions.join(shared, session).select(F.col("receipt_id").alias("src"), F.col("head").alias("dst"))
+    components = connected_components(star_edges.union(bridge_edges).where(F.col("src") != F.col("dst")))
+    sized = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return components.join(sized.where(F.col("cluster_size") >= 2), "component").select(
+        F.col("node").alias("receipt_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
