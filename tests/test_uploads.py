@@ -162,3 +162,36 @@ def test_csv_files_fail_on_bad_cells(spark, scratch):
     assert lenient.where("receipt_id = 'r1'").first().bad_cells == ["receipt_total"]
     with pytest.raises(Exception):
         read_receipts_csv(spark, f"{scratch}/bad.csv", on_error="fail").collect()
+
+
+def test_hand_made_upload_variations(spark, scratch):
+    from tillroll.operators.quality import mask_item_commas
+    from tillroll.sources.csv_files import read_receipts_csv
+
+    items = scan_items_by_position(_upload(spark, "i.csv", ITEMS_CSV))
+    receipts = scan_receipts_by_position(_upload(spark, "r.csv", RECEIPTS_CSV))
+    # A receipt id on two receipt rows pairs its items twice.
+    r1_again = RECEIPTS_CSV + "\n" + RECEIPTS_CSV.split("\n")[1]
+    doubled = scan_receipts_by_position(_upload(spark, "r.csv", r1_again))
+    assert R.join_items_receipts(items, receipts).count() == 13
+    assert R.join_items_receipts(items, doubled).count() == 15
+    # Masked commas change the key text.
+    masked = R.category_discounts(mask_item_commas(items), receipts, 1, AS_OF).collect()
+    assert masked[0].category == "Beer? Wine"
+    # A total that is not a number: NULL when lenient, an error when strict.
+    bad_total = RECEIPTS_CSV.replace(",100.00,", ",abc,")
+    lenient = scan_receipts_by_position(_upload(spark, "r.csv", bad_total))
+    assert_rows_match(R.state_totals(lenient, 1, AS_OF).collect(), [("IL", 50.25), ("MA", 50.25), ("WI", 25.0)])
+    assert dict((r.user_id, r.purchase) for r in R.user_totals(lenient, 1, AS_OF).collect())["u1"] == 5.0
+    # NaN is a number: WI becomes NaN and sorts first.
+    nan_total = scan_receipts_by_position(_upload(spark, "r.csv", RECEIPTS_CSV.replace(",100.00,", ",NaN,")))
+    first = R.state_totals(nan_total, 1, AS_OF).first()
+    assert first.state == "WI" and first.total != first.total
+    # A non-empty 17th cell is flagged, and refused by the strict file reader.
+    extra = RECEIPTS_CSV.replace(",TRUE", ",TRUE,surplus")
+    flagged = scan_receipts_by_position(_upload(spark, "r.csv", extra)).where("receipt_id = 'r1'").first()
+    assert flagged.bad_cells == ["extra"]
+    with open(f"{scratch}/extra.csv", "w") as fh:
+        fh.write(extra + "\n")
+    with pytest.raises(Exception):
+        read_receipts_csv(spark, f"{scratch}/extra.csv", on_error="fail").collect()
