@@ -14,6 +14,7 @@ from tillroll.plans.settings import LOOKBACK_MONTHS, REPORT_AS_OF
 from tillroll.schemas import ITEM_FIELDS, RECEIPT_FIELDS
 from tillroll.session import fresh_dir
 from tillroll.sinks.writers import read_report
+from tillroll.sources import uploads as uploads_sql
 from tillroll.sources.tables import read_table
 from tillroll.sources.uploads import (
     scan_items_by_position,
@@ -152,3 +153,73 @@ def ingest_receipt_uploads_job(spark: SparkSession, tables_dir: str) -> DataFram
 def ingest_item_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item uploads loaded file by file into a typed table."""
     return _ingest_job(spark, item_lines_of(spark, tables_dir), ITEM_FIELDS, "receipt_items")
+
+
+# DuckDB statements of the jobs above over the upload tables registered
+# under their own names (as of 2021-07-01 00:00:00, a 20 month lookback:
+# cutoff 2019-11-01 00:00:00).
+_CELL_PATTERN_SQL = "',(\"(?:[^\"]|\"\")*\"|[^,]*)'"
+_UNQUOTE_SQL = ("CASE WHEN x = '' THEN NULL WHEN x LIKE '\"%\"' AND length(x) >= 2 "
+                "THEN nullif(replace(substring(x, 2, length(x) - 2), '\"\"', '\"'), '') ELSE x END")
+
+STATE_TOTALS_FROM_CSV_SQL = f"""
+SELECT store_state AS state, sum(receipt_total) AS total
+FROM ({uploads_sql.TYPED_RECEIPT_LINES_SQL})
+WHERE scan_date > TIMESTAMP '2019-11-01 00:00:00' AND store_state IS NOT NULL AND receipt_total IS NOT NULL
+GROUP BY store_state
+ORDER BY total DESC, state
+"""
+
+CATEGORY_DISCOUNTS_FROM_CSV_SQL = f"""
+SELECT i.category, 1 - sum(i.discounted_price) / nullif(sum(i.item_price), 0) AS discount
+FROM ({uploads_sql.TYPED_ITEM_LINES_SQL}) i
+JOIN ({uploads_sql.TYPED_RECEIPT_LINES_SQL}) r ON i.rewards_receipt_id = r.receipt_id
+WHERE r.receipt_purchase_date > TIMESTAMP '2019-11-01 00:00:00' AND i.category IS NOT NULL
+  AND i.discounted_price IS NOT NULL AND i.item_price IS NOT NULL AND i.item_price <> 0
+GROUP BY i.category
+ORDER BY discount DESC NULLS LAST, i.category
+"""
+
+USER_TOTALS_FROM_CSV_SQL = f"""
+WITH headers AS (
+  SELECT file_name,
+         list_transform(regexp_extract_all(',' || regexp_replace(line, '\\r$', ''), {_CELL_PATTERN_SQL}, 1),
+                        lambda x: lower({_UNQUOTE_SQL})) AS names
+  FROM receipt_lines WHERE line_no = 1
+), cells AS (
+  SELECT d.file_name,
+         list_transform(regexp_extract_all(',' || d.text, {_CELL_PATTERN_SQL}, 1), lambda x: {_UNQUOTE_SQL}) AS c,
+         h.names
+  FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM receipt_lines) d
+  JOIN headers h USING (file_name)
+  WHERE d.line_no <> 1 AND d.text <> ''
+), named AS (
+  SELECT c[list_position(names, 'user_id')] AS user_id,
+         c[list_position(names, 'receipt_purchase_date')] AS purchase_text,
+         c[list_position(names, 'receipt_total')] AS total_text
+  FROM cells
+)
+SELECT user_id,
+       sum(CASE WHEN regexp_full_match(total_text, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)|NaN')
+                THEN TRY_CAST(total_text AS DOUBLE) END) AS purchase
+FROM named
+WHERE CASE WHEN regexp_full_match(purchase_text,
+                  '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\.[0-9]{{3}}')
+           THEN TRY_CAST(purchase_text AS TIMESTAMP) END > TIMESTAMP '2019-11-01 00:00:00'
+GROUP BY user_id
+ORDER BY purchase DESC NULLS LAST, user_id NULLS LAST
+"""
+
+RUN_REPORT_SQL = f"""
+SELECT 0 AS report, row_number() OVER (ORDER BY total DESC, state) AS position, state AS key, total AS value
+FROM ({STATE_TOTALS_FROM_CSV_SQL})
+UNION ALL
+SELECT 1, row_number() OVER (ORDER BY discount DESC NULLS LAST, category), category, discount
+FROM ({CATEGORY_DISCOUNTS_FROM_CSV_SQL})
+UNION ALL
+SELECT 2, row_number() OVER (ORDER BY purchase DESC NULLS LAST, user_id NULLS LAST), user_id, purchase
+FROM ({USER_TOTALS_FROM_CSV_SQL})
+"""
+
+INGEST_RECEIPT_UPLOADS_SQL = uploads_sql.LOADED_RECEIPT_LINES_SQL
+INGEST_ITEM_UPLOADS_SQL = uploads_sql.LOADED_ITEM_LINES_SQL

@@ -168,3 +168,68 @@ def scan_receipts_by_header(lines: DataFrame, names=None, max_broadcast_files: i
         "line_no",
         *[F.get(F.col("cells"), F.col(f"pos_{n}") - 1).alias(n) for n in names],
     )
+
+
+def _typed_lines_statement(table: str, fields) -> str:
+    """A DuckDB statement of the positional typing rules over an upload
+    table registered under ``table``: one row per data line with the typed
+    columns, ``bad_cells``, ``reason`` and the stored ``line``."""
+    n = len(fields)
+    cell = "c[{i}]"
+    unquoted = ("CASE WHEN {c} = '' THEN NULL WHEN {c} LIKE '\"%\"' AND length({c}) >= 2 "
+                "THEN nullif(replace(substring({c}, 2, length({c}) - 2), '\"\"', '\"'), '') ELSE {c} END")
+    patterns = {
+        "int": r"-?[0-9]+",
+        "double": r"-?([0-9]+\.?[0-9]*|\.[0-9]+)|NaN",
+        "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}",
+    }
+    casts = {"int": "INTEGER", "double": "DOUBLE", "timestamp_ntz": "TIMESTAMP"}
+    values, fails, number_fails, date_fails = [], [], [], []
+    for i, (name, dtype) in enumerate(fields):
+        kind = dtype.simpleString()
+        text = unquoted.format(c=cell.format(i=i + 1))
+        if kind in patterns:
+            value = (f"CASE WHEN regexp_full_match({text}, '{patterns[kind]}') "
+                     f"THEN TRY_CAST({text} AS {casts[kind]}) END")
+            failed = f"({text} IS NOT NULL AND ({value}) IS NULL)"
+            (number_fails if kind in ("int", "double") else date_fails).append(failed)
+            fails.append(f"CASE WHEN {failed} THEN '{name}' END")
+        elif kind == "boolean":
+            value = f"CASE WHEN {text} IS NOT NULL THEN lower({text}) = 'true' END"
+        else:
+            value = text
+        values.append(f"{value} AS {name}")
+    extra = f"len(list_filter(c[{n + 1}:], lambda x: x NOT IN ('', '\"\"'))) > 0"
+    fails.append(f"CASE WHEN {extra} THEN 'extra' END")
+    reason = (f"CASE WHEN {extra} THEN 'extra_cells' "
+              f"WHEN {' OR '.join(number_fails) or 'false'} THEN 'bad_number' "
+              f"WHEN {' OR '.join(date_fails) or 'false'} THEN 'bad_date' END")
+    return (
+        "SELECT file_name, line_no, " + ", ".join(values)
+        + ", list_filter([" + ", ".join(fails) + "], lambda x: x IS NOT NULL) AS bad_cells, "
+        + reason + " AS reason, line\n"
+        + "FROM (SELECT file_name, line_no, line, regexp_extract_all(',' || text, "
+        + "',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1) AS c\n"
+        + "      FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM " + table + ")\n"
+        + "      WHERE line_no <> 1 AND text <> '')"
+    )
+
+
+# DuckDB statements of the positional typing rules, over the upload tables
+# registered under their own names.
+TYPED_RECEIPT_LINES_SQL = _typed_lines_statement("receipt_lines", RECEIPT_FIELDS)
+TYPED_ITEM_LINES_SQL = _typed_lines_statement("item_lines", ITEM_FIELDS)
+
+_RECEIPT_NAMES = ", ".join(name for name, _ in RECEIPT_FIELDS)
+_ITEM_NAMES = ", ".join(name for name, _ in ITEM_FIELDS)
+
+SCAN_RECEIPTS_SQL = f"SELECT file_name, line_no, {_RECEIPT_NAMES}, bad_cells FROM ({TYPED_RECEIPT_LINES_SQL})"
+SCAN_RECEIPT_ITEMS_SQL = f"SELECT file_name, line_no, {_ITEM_NAMES}, bad_cells FROM ({TYPED_ITEM_LINES_SQL})"
+QUARANTINE_RECEIPT_LINES_SQL = (
+    f"SELECT file_name, line_no, line, reason FROM ({TYPED_RECEIPT_LINES_SQL}) WHERE reason IS NOT NULL"
+)
+QUARANTINE_ITEM_LINES_SQL = (
+    f"SELECT file_name, line_no, line, reason FROM ({TYPED_ITEM_LINES_SQL}) WHERE reason IS NOT NULL"
+)
+LOADED_RECEIPT_LINES_SQL = f"SELECT file_name, line_no, {_RECEIPT_NAMES} FROM ({TYPED_RECEIPT_LINES_SQL}) WHERE len(bad_cells) = 0"
+LOADED_ITEM_LINES_SQL = f"SELECT file_name, line_no, {_ITEM_NAMES} FROM ({TYPED_ITEM_LINES_SQL}) WHERE len(bad_cells) = 0"
