@@ -207,3 +207,19 @@ def test_connected_components_on_a_long_chain(spark):
     got = {r.node: r.component for r in clusters.connected_components(df).collect()}
     assert {got[f"n{i:02d}"] for i in range(40)} == {"n00"}
     assert got["x1"] == got["x2"] == "x1"
+
+
+def test_upserts_match_sql(spark, medium_dir, odd_dir):
+    from tests.conftest import duck_rows
+    from tillroll.plans import mining
+
+    assert_rows_match(mining.upsert_receipts_job(spark, medium_dir).collect(),
+                      duck_rows(medium_dir, merge.UPSERT_RECEIPTS_SQL), ordered=False)
+    for tables_dir in (medium_dir, odd_dir):
+        assert_rows_match(mining.upsert_receipt_items_job(spark, tables_dir).collect(),
+                          duck_rows(tables_dir, merge.UPSERT_RECEIPT_ITEMS_SQL), ordered=False)
+    # Records that tie on every ordering key may resolve either way; the
+    # winning keys must agree.
+    keys = "receipt_id, modify_date"
+    got = mining.upsert_receipts_job(spark, odd_dir).selectExpr(*keys.split(", ")).collect()
+    assert_rows_match(got, duck_rows(odd_dir, f"SELECT {keys} FROM ({merge.UPSERT_RECEIPTS_SQL})"), ordered=False)

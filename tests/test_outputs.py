@@ -76,3 +76,10 @@ def test_overwrite_leaves_foreign_folders_alone(spark, scratch):
     with pytest.raises(ValueError):
         write_report(spark.range(3).selectExpr("CAST(id AS STRING) AS k"), f"{scratch}/notes.csv", "csv")
     assert os.path.exists(f"{scratch}/notes.csv/keep.txt")
+
+
+def test_export_formats_match_sql(spark, medium_dir):
+    from tests.conftest import duck_rows
+
+    actual = exports.export_report_formats_job(spark, medium_dir).collect()
+    assert_rows_match(actual, duck_rows(medium_dir, exports.EXPORT_REPORT_FORMATS_SQL), ordered=False)

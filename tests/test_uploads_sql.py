@@ -10,6 +10,7 @@ from tillroll.sources import uploads as U
 CASES = [
     ("scan_receipts", U.SCAN_RECEIPTS_SQL, False),
     ("scan_receipt_items", U.SCAN_RECEIPT_ITEMS_SQL, False),
+    ("scan_receipts_by_header", jobs.SCAN_RECEIPTS_BY_HEADER_SQL, False),
     ("quarantine_receipt_lines", U.QUARANTINE_RECEIPT_LINES_SQL, False),
     ("quarantine_item_lines", U.QUARANTINE_ITEM_LINES_SQL, False),
     ("state_totals_from_csv", jobs.STATE_TOTALS_FROM_CSV_SQL, True),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schemas import ITEM_COLUMNS, RECEIPT_COLUMNS
+from tillroll.sources.uploads import LOADED_ITEM_LINES_SQL, LOADED_RECEIPT_LINES_SQL
 
 
 def upsert_receipts(receipts: DataFrame, uploaded: DataFrame) -> DataFrame:
@@ -61,3 +62,33 @@ def upsert_receipt_items(items: DataFrame, uploaded: DataFrame) -> DataFrame:
         .select(*[F.col(f"best.row.{c}").alias(c) for c in ITEM_COLUMNS])
     )
     return kept.unionByName(latest)
+
+
+# DuckDB statements of the merges over the tables and upload tables
+# registered under their own names.
+_RECEIPTS = ", ".join(RECEIPT_COLUMNS)
+_ITEMS = ", ".join(ITEM_COLUMNS)
+
+UPSERT_RECEIPTS_SQL = f"""
+SELECT {_RECEIPTS}
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY receipt_id
+           ORDER BY modify_date DESC NULLS LAST, source DESC, file_name DESC NULLS LAST, line_no DESC NULLS LAST,
+                    scan_date DESC NULLS LAST, receipt_total DESC NULLS LAST) AS rn
+  FROM (SELECT {_RECEIPTS}, 0 AS source, NULL AS file_name, NULL AS line_no FROM receipts
+        UNION ALL
+        SELECT {_RECEIPTS}, 1, file_name, line_no FROM ({LOADED_RECEIPT_LINES_SQL}))
+  WHERE receipt_id IS NOT NULL
+) WHERE rn = 1
+"""
+UPSERT_RECEIPT_ITEMS_SQL = f"""
+WITH uploaded AS (SELECT * FROM ({LOADED_ITEM_LINES_SQL}) WHERE rewards_receipt_id IS NOT NULL)
+SELECT {_ITEMS} FROM receipt_items
+WHERE rewards_receipt_id IS NULL OR rewards_receipt_id NOT IN (SELECT rewards_receipt_id FROM uploaded)
+UNION ALL
+SELECT {_ITEMS}
+FROM (SELECT *, row_number() OVER (PARTITION BY rewards_receipt_id, item_index
+                                   ORDER BY file_name DESC, line_no DESC) AS rn FROM uploaded)
+WHERE rn = 1
+"""

@@ -87,3 +87,20 @@ def legacy_report_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                 render_text_line(layout, F.col(key), F.col(value)).alias("line"),
             ))
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB statement of the rows read back from the three exported formats
+# (user totals as of 2021-07-01 00:00:00 over 20 months).
+EXPORT_REPORT_FORMATS_SQL = """
+WITH report AS (
+  SELECT user_id, sum(receipt_total) AS purchase
+  FROM receipts
+  WHERE receipt_purchase_date > TIMESTAMP '2019-11-01 00:00:00'
+  GROUP BY user_id
+), numbered AS (
+  SELECT row_number() OVER (ORDER BY purchase DESC NULLS LAST, user_id NULLS LAST) AS position, user_id, purchase
+  FROM report
+)
+SELECT f.format, n.position, n.user_id, n.purchase
+FROM numbered n CROSS JOIN (VALUES ('csv'), ('json'), ('parquet')) AS f(format)
+"""

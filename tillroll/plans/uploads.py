@@ -223,3 +223,22 @@ FROM ({USER_TOTALS_FROM_CSV_SQL})
 
 INGEST_RECEIPT_UPLOADS_SQL = uploads_sql.LOADED_RECEIPT_LINES_SQL
 INGEST_ITEM_UPLOADS_SQL = uploads_sql.LOADED_ITEM_LINES_SQL
+
+SCAN_RECEIPTS_BY_HEADER_SQL = f"""
+WITH headers AS (
+  SELECT file_name,
+         list_transform(regexp_extract_all(',' || regexp_replace(line, '\\r$', ''), {_CELL_PATTERN_SQL}, 1),
+                        lambda x: lower({_UNQUOTE_SQL})) AS names
+  FROM receipt_lines WHERE line_no = 1
+), cells AS (
+  SELECT d.file_name, d.line_no,
+         list_transform(regexp_extract_all(',' || d.text, {_CELL_PATTERN_SQL}, 1), lambda x: {_UNQUOTE_SQL}) AS c,
+         h.names
+  FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM receipt_lines) d
+  JOIN headers h USING (file_name)
+  WHERE d.line_no <> 1 AND d.text <> ''
+)
+SELECT file_name, line_no,
+       {", ".join(f"c[list_position(names, '{name}')] AS {name}" for name, _ in RECEIPT_FIELDS)}
+FROM cells
+"""
