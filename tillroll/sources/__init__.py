@@ -1,5 +1,6 @@
 """Readers: typed Parquet tables, raw CSV upload lines and CSV files."""
 
+from tillroll.sources.csv_files import read_csv_by_header, read_items_csv, read_receipts_csv
 from tillroll.sources.tables import read_table
 from tillroll.sources.uploads import (
     data_lines,
@@ -11,6 +12,9 @@ from tillroll.sources.uploads import (
 )
 
 __all__ = [
+    "read_csv_by_header",
+    "read_items_csv",
+    "read_receipts_csv",
     "read_table",
     "data_lines",
     "quarantine_lines",
