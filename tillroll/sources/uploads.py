@@ -32,7 +32,7 @@ NUMBER_TYPES = (T.IntegerType, T.LongType, T.DoubleType)
 def strip_line_end(line) -> Column:
     """Drop the carriage return a Windows-style line keeps at its end."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_csv_cells(text) -> Column:
@@ -42,7 +42,11 @@ def split_csv_cells(text) -> Column:
     NULL.  Text is otherwise kept as written, spaces and case included.
     """
     text = F.col(text) if isinstance(text, str) else text
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_PATTERN), 1)
+    # Most lines hold no quote at all: a plain split on commas is exact for
+    # them and much cheaper than the quote-aware pattern.
+    raw = F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
+        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_PATTERN), 1)
+    )
 
     def unquote(cell):
         quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
