@@ -42,6 +42,7 @@ def test_jvm_double_text(spark):
 
 
 def test_months_before_clamps_and_keeps_time(spark):
+    # Made-up purchase times at month ends and on a leap day.
     df = spark.createDataFrame([("2021-03-31 12:00:00.123",), ("2020-02-29 23:59:59.999",)], "t string")
     df = df.select(F.col("t").cast("timestamp_ntz").alias("t"))
     got = df.select(months_before("t", 1).alias("a"), months_before("t", 12).alias("b")).collect()
@@ -61,6 +62,7 @@ def test_timestamp_text_cuts_microseconds(spark):
 
 
 def test_codes_agents_and_barcodes(spark):
+    # Made-up state codes, user agents and barcodes for the test.
     df = spark.createDataFrame(
         [(" wi\t", "RewardsApp/5.1.0 (iPhone; iOS 14.4)", "036000291452"),
          ("TX", "NoSlash", "036000291453"),
