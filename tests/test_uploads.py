@@ -195,3 +195,15 @@ def test_hand_made_upload_variations(spark, scratch):
         fh.write(extra + "\n")
     with pytest.raises(Exception):
         read_receipts_csv(spark, f"{scratch}/extra.csv", on_error="fail").collect()
+
+
+def test_csv_files_with_quoted_line_breaks(spark, scratch):
+    from tillroll.sources.csv_files import read_receipts_csv
+
+    # A made-up store name holding a line break inside its quotes.
+    text = RECEIPTS_CSV.replace('"Acme, Inc."', '"Acme,\nInc."')
+    with open(f"{scratch}/multi.csv", "w") as fh:
+        fh.write(text + "\n")
+    rows = read_receipts_csv(spark, f"{scratch}/multi.csv", multiline=True)
+    assert rows.count() == 9
+    assert rows.where("receipt_id = 'r1'").first().store_name == "Acme,\nInc."
