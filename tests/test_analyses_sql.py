@@ -31,6 +31,7 @@ CASES = [
     (jobs.state_city_rollup_job, A.STATE_CITY_ROLLUP_SQL, False),
     (jobs.category_discount_by_state_job, A.CATEGORY_DISCOUNT_BY_STATE_SQL, False),
     (jobs.brand_discounts_job, A.BRAND_DISCOUNTS_SQL, True),
+    (jobs.category_month_discounts_job, A.CATEGORY_MONTH_DISCOUNTS_SQL, False),
     (jobs.store_totals_job, A.STORE_TOTALS_SQL, False),
     (jobs.digital_receipt_share_job, A.DIGITAL_RECEIPT_SHARE_SQL, False),
     (jobs.user_agent_platforms_job, A.USER_AGENT_PLATFORMS_SQL, False),

@@ -84,6 +84,27 @@ def category_discount_by_state(items: DataFrame, receipts: DataFrame, months: in
     )
 
 
+def category_month_discounts(items: DataFrame, receipts: DataFrame, start: str = "2019-01-01 00:00:00",
+                             end: str = "2021-07-01 00:00:00") -> DataFrame:
+    """The discount report as a monthly trend: price-weighted discount per
+    category and purchase month, with the pair count.
+
+    Pairs and filters are those of the category discounts, with the
+    purchase month taken from the receipt."""
+    kept_items = items.where(
+        F.col("category").isNotNull() & F.col("discounted_price").isNotNull()
+        & F.col("item_price").isNotNull() & (F.col("item_price") != 0)
+    ).select("rewards_receipt_id", "category", "discounted_price", "item_price")
+    kept_receipts = receipts.where(_in_range("receipt_purchase_date", start, end)).select(
+        "receipt_id", _month("receipt_purchase_date").alias("month")
+    )
+    pairs = kept_items.join(kept_receipts, F.col("rewards_receipt_id") == F.col("receipt_id"), "inner")
+    return pairs.groupBy("category", "month").agg(
+        discount_ratio(F.sum("discounted_price"), F.sum("item_price")).alias("discount"),
+        F.count(F.lit(1)).alias("n_items"),
+    )
+
+
 def brand_discounts(items: DataFrame, receipts: DataFrame, months: int = 20, as_of=None) -> DataFrame:
     """Price-weighted discount per brand, largest first."""
     pairs = priced_recent_pairs(items, receipts, months, as_of, "brand")
@@ -370,6 +391,17 @@ WHERE r.receipt_purchase_date > TIMESTAMP '2019-11-01 00:00:00' AND r.store_stat
 GROUP BY 1, 2
 """
 
+CATEGORY_MONTH_DISCOUNTS_SQL = """
+SELECT i.category, CAST(date_trunc('month', r.receipt_purchase_date) AS DATE) AS month,
+       1 - sum(i.discounted_price) / nullif(sum(i.item_price), 0) AS discount, count(*) AS n_items
+FROM receipt_items i JOIN receipts r ON i.rewards_receipt_id = r.receipt_id
+WHERE r.receipt_purchase_date >= TIMESTAMP '2019-01-01 00:00:00'
+  AND r.receipt_purchase_date < TIMESTAMP '2021-07-01 00:00:00'
+  AND i.category IS NOT NULL AND i.discounted_price IS NOT NULL
+  AND i.item_price IS NOT NULL AND i.item_price <> 0
+GROUP BY 1, 2
+"""
+
 BRAND_DISCOUNTS_SQL = """
 SELECT i.brand, 1 - sum(i.discounted_price) / nullif(sum(i.item_price), 0) AS discount, count(*) AS n_items
 FROM receipt_items i JOIN receipts r ON i.rewards_receipt_id = r.receipt_id

@@ -101,6 +101,11 @@ def category_discount_by_state_job(spark: SparkSession, tables_dir: str) -> Data
                                         LOOKBACK_MONTHS, REPORT_AS_OF)
 
 
+def category_month_discounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discount per category and purchase month."""
+    return A.category_month_discounts(items_of(spark, tables_dir), receipts_of(spark, tables_dir))
+
+
 def brand_discounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discount per brand."""
     return A.brand_discounts(items_of(spark, tables_dir), receipts_of(spark, tables_dir),
