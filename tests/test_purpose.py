@@ -54,3 +54,16 @@ def test_anomalies_flag_impossible_receipts(spark, medium_dir):
     absurd = scores.where("receipt_total = 99999.99").collect()
     typical = scores.where("receipt_total between 10 and 50").agg({"score": "avg"}).first()[0]
     assert absurd and min(r.score for r in absurd) > typical
+
+
+def test_chain_totals_add_up_their_spellings(spark, medium_dir):
+    from tillroll.operators.stores import chain_totals
+
+    receipts = read_table(spark, medium_dir, "receipts")
+    chains = chain_totals(receipts).collect()
+    spellings = store_name_matches(receipts).collect()
+    per_chain = {}
+    for r in spellings:
+        per_chain[r.chain] = per_chain.get(r.chain, 0) + r.n_receipts
+    assert {c.chain: c.n_receipts for c in chains} == per_chain
+    assert sum(c.n_receipts for c in chains) == receipts.where("store_name is not null").count()

@@ -59,3 +59,24 @@ def store_name_matches(receipts: DataFrame, min_receipts: int = 1) -> DataFrame:
         "n_receipts",
         F.sum("n_receipts").over(per_chain).alias("n_chain_receipts"),
     )
+
+
+def chain_totals(receipts: DataFrame) -> DataFrame:
+    """Receipt totals, receipts and distinct users per store chain, with
+    every spelling of a chain counted under the chain's common name.
+
+    The spelling table has one row per distinct store name, so joining it
+    back to the receipts is a join against a small, measured side.
+    """
+    matches = store_name_matches(receipts).select("store_name", "chain", "chain_name")
+    return (
+        receipts.join(matches, "store_name", "inner")
+        .groupBy("chain", "chain_name")
+        .agg(
+            F.sum("receipt_total").alias("total"),
+            F.count(F.lit(1)).alias("n_receipts"),
+            F.countDistinct("user_id").alias("n_users"),
+            F.countDistinct("store_name").alias("n_spellings"),
+        )
+        .orderBy(F.col("total").desc_nulls_last(), F.col("chain").asc())
+    )

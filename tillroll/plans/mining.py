@@ -84,6 +84,11 @@ def store_name_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores.store_name_matches(receipts_of(spark, tables_dir))
 
 
+def chain_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt totals per store chain across spellings."""
+    return stores.chain_totals(receipts_of(spark, tables_dir))
+
+
 def state_spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next three months of receipt totals per state from a linear trend."""
     return forecast.state_spend_forecast(receipts_of(spark, tables_dir))
