@@ -87,8 +87,9 @@ def _frequent(basket_list, min_support):
     return found
 
 
-def test_frequent_itemsets_and_rules_match_brute_force(spark, medium_dir):
-    items, basket_list = _baskets(spark, medium_dir)
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_frequent_itemsets_and_rules_match_brute_force(spark, request, which):
+    items, basket_list = _baskets(spark, request.getfixturevalue(which))
     n = len(basket_list)
     expected = _frequent(basket_list, 0.01)
     got = baskets.frequent_itemsets(items, 0.01).collect()
