@@ -76,3 +76,19 @@ def test_dedup_passes_each_id_once(spark, scratch, odd_dir):
             first[rid] = r
     expected = [(rid, r[0], r[1], r[2 + 11], r[2 + 14]) for rid, r in first.items()]
     assert_rows_match(spark.read.parquet(f"{scratch}/out").collect(), expected, ordered=False)
+
+
+def test_hourly_scans_close_each_hour_once(spark, scratch, odd_dir):
+    lines = read_table(spark, odd_dir, "receipt_lines")
+    landing = f"{scratch}/landing"
+    for name in _files(lines):
+        _land(lines, name, landing)
+        S.hourly_scans_stream(spark, landing, f"{scratch}/hours", f"{scratch}/ck")
+    got = spark.read.parquet(f"{scratch}/hours").collect()
+    assert got and len({r.hour for r in got}) == len(got)
+    truth = {}
+    for r in scan_receipts_by_position(lines).where("scan_date is not null").select("scan_date").collect():
+        hour = r.scan_date.replace(minute=0, second=0, microsecond=0)
+        truth[hour] = truth.get(hour, 0) + 1
+    # Lines arriving after their hour closed are left out, never added twice.
+    assert all(0 < r.n_scans <= truth[r.hour] for r in got)
