@@ -92,3 +92,25 @@ def test_hourly_scans_close_each_hour_once(spark, scratch, odd_dir):
         truth[hour] = truth.get(hour, 0) + 1
     # Lines arriving after their hour closed are left out, never added twice.
     assert all(0 < r.n_scans <= truth[r.hour] for r in got)
+
+
+def test_ingest_keeps_watching_for_new_files(spark, scratch, odd_dir):
+    lines = read_table(spark, odd_dir, "receipt_lines")
+    files = _files(lines)
+    landing = f"{scratch}/landing"
+    _land(lines, files[0], landing)
+    queries = S.ingest_receipts_stream(spark, landing, f"{scratch}/table", f"{scratch}/quarantine",
+                                       f"{scratch}/ck", trigger="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        for name in files[1:]:
+            _land(lines, name, landing)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    raw = [tuple(r) for r in lines.select("file_name", "line_no", "line").collect()]
+    expected = [r for r in brute.scan_receipts(raw) if not r[-2]]
+    assert spark.read.parquet(f"{scratch}/table").count() == len(expected)
