@@ -56,11 +56,28 @@ def split_csv_cells(text) -> Column:
     return F.transform(raw, unquote)
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a batch of upload lines over all task slots when the scan
+    yields fewer partitions than there are slots.
+
+    Parsing is the costly part of reading uploads and each line is parsed on
+    its own, so a few large unsplittable inputs would otherwise leave cores
+    idle.  Large inputs already arrive in many partitions and are left as
+    they are (no shuffle); streams are never touched.
+    """
+    if lines.isStreaming:
+        return lines
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of the uploads: not a header, not blank; adds ``text``,
     the line without its final carriage return."""
     return (
-        lines.where(F.col("line_no") != 1)
+        spread_lines(lines).where(F.col("line_no") != 1)
         .withColumn("text", strip_line_end("line"))
         .where(F.col("text") != "")
     )
