@@ -1,0 +1,30 @@
+"""Quote-aware splitting against Python's csv writer on generated lines."""
+
+import csv
+import io
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tillroll.sources.uploads import split_csv_cells
+
+# Generated cell text: letters, digits, spaces, commas, quotes and accents.
+cell_text = st.text(alphabet=st.sampled_from(list('ab Z9,"é-.')), max_size=12)
+rows = st.lists(st.lists(cell_text, min_size=1, max_size=8), min_size=1, max_size=60)
+
+
+def _encode(cells):
+    buffer = io.StringIO()
+    csv.writer(buffer, lineterminator="").writerow(cells)
+    return buffer.getvalue()
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows)
+def test_split_matches_python_csv(spark, generated):
+    lines = [_encode(cells) for cells in generated]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.cells for r in df.select("i", split_csv_cells("line").alias("cells")).collect()}
+    for i, cells in enumerate(generated):
+        expected = [c if c != "" else None for c in next(csv.reader([lines[i]]))]
+        assert got[i] == expected, lines[i]
