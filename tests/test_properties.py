@@ -1,6 +1,8 @@
-"""Quote-aware splitting against Python's csv writer on generated lines."""
+"""Generated inputs: quote-aware splitting against Python's csv module, and
+the month arithmetic against plain calendar arithmetic."""
 
 import csv
+import datetime as dt
 import io
 
 from hypothesis import given, settings
@@ -28,3 +30,20 @@ def test_split_matches_python_csv(spark, generated):
     for i, cells in enumerate(generated):
         expected = [c if c != "" else None for c in next(csv.reader([lines[i]]))]
         assert got[i] == expected, lines[i]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.datetimes(min_value=dt.datetime(1970, 1, 1), max_value=dt.datetime(2060, 12, 31)),
+                          st.integers(min_value=0, max_value=400)), min_size=1, max_size=50))
+def test_months_before_matches_calendar_arithmetic(spark, cases):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.calendar import shift_months
+    from tillroll.functions.dates import months_before
+
+    df = spark.createDataFrame([(i, t.isoformat(sep=" "), m) for i, (t, m) in enumerate(cases)],
+                               "i int, t string, m int")
+    got = df.select("i", months_before(F.col("t").cast("timestamp_ntz"), F.col("m")).alias("r")).collect()
+    for row in got:
+        moment, months = cases[row.i]
+        assert row.r == shift_months(moment, -months)
