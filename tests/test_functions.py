@@ -73,3 +73,14 @@ def test_codes_agents_and_barcodes(spark):
                     upc_check_digit_valid("b")).collect()
     assert [tuple(r) for r in got] == [
         ("WI", "RewardsApp", "iPhone", True), ("TX", "NoSlash", None, False), (None, "App", "Android 9", False)]
+
+
+def test_strict_timestamps_reject_impossible_values(spark):
+    from tillroll.functions import parse_strict_timestamp
+
+    # Made-up cells: year zero, February 30, hour 24, another layout, a valid one.
+    texts = ["0000-01-01 00:00:00.000", "2020-02-30 10:00:00.000", "2020-02-28 24:00:00.000",
+             "03/14/2020 09:15", "0001-01-01 00:00:00.000"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_strict_timestamp("t")).collect()]
+    assert got == [None, None, None, None, dt.datetime(1, 1, 1)]

@@ -47,3 +47,39 @@ def test_months_before_matches_calendar_arithmetic(spark, cases):
     for row in got:
         moment, months = cases[row.i]
         assert row.r == shift_months(moment, -months)
+
+
+# Generated cell text from the characters numbers, dates and common junk use.
+junk_text = st.text(alphabet=st.sampled_from(list("0123456789-.: NaE+$,")), min_size=1, max_size=25)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(junk_text, min_size=1, max_size=80))
+def test_strict_cell_typing_matches_plain_rules(spark, texts):
+    from tests import brute
+    from tillroll.functions import parse_strict_int, parse_strict_number, parse_strict_timestamp
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", parse_strict_int("t").alias("a"), parse_strict_number("t").alias("b"),
+                    parse_strict_timestamp("t").alias("c")).collect()
+    for row in got:
+        text = texts[row.i]
+        assert brute.same_value(row.a, brute.typed(text, "int")[0]), text
+        assert brute.same_value(row.b, brute.typed(text, "double")[0]), text
+        assert row.c == brute.typed(text, "timestamp_ntz")[0], text
+
+
+# Generated text in the timestamp layout, with impossible dates and times.
+layout_text = st.from_regex(r"[0-9]{4}-[01][0-9]-[0-3][0-9] [0-2][0-9]:[0-6][0-9]:[0-6][0-9]\.[0-9]{3}",
+                            fullmatch=True)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(layout_text, min_size=1, max_size=80))
+def test_timestamp_validation_matches_the_calendar(spark, texts):
+    from tests import brute
+    from tillroll.functions import parse_strict_timestamp
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    for row in df.select("i", parse_strict_timestamp("t").alias("c")).collect():
+        assert row.c == brute.typed(texts[row.i], "timestamp_ntz")[0], texts[row.i]

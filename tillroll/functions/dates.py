@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 # Text layout of timestamps in the CSV uploads and in rendered reports.
 TIMESTAMP_LAYOUT = "yyyy-MM-dd HH:mm:ss.SSS"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+# Years run from 0001: year 0000 does not exist in the calendar (and has no
+# Python datetime either).
+YEAR_PATTERN = r"(?:[1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])"
+TIMESTAMP_PATTERN = r"^" + YEAR_PATTERN + r"-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 
 
 def as_timestamp(value) -> Column:

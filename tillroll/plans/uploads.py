@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import YEAR_PATTERN
 from tillroll.operators.quality import resent_lines
 from tillroll.plans import ingest
 from tillroll.plans import run_report as RR
@@ -204,7 +205,7 @@ SELECT user_id,
                 THEN TRY_CAST(total_text AS DOUBLE) END) AS purchase
 FROM named
 WHERE CASE WHEN regexp_full_match(purchase_text,
-                  '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\.[0-9]{{3}}')
+                  '{YEAR_PATTERN}-[0-9]{{2}}-[0-9]{{2}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\.[0-9]{{3}}')
            THEN TRY_CAST(purchase_text AS TIMESTAMP) END > TIMESTAMP '2019-11-01 00:00:00'
 GROUP BY user_id
 ORDER BY purchase DESC NULLS LAST, user_id NULLS LAST

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.dates import parse_strict_timestamp
+from tillroll.functions.dates import YEAR_PATTERN, parse_strict_timestamp
 from tillroll.functions.numbers import parse_strict_int, parse_strict_number
 from tillroll.schemas import ITEM_FIELDS, RECEIPT_FIELDS
 
@@ -202,7 +202,7 @@ def _typed_lines_statement(table: str, fields) -> str:
     patterns = {
         "int": r"-?[0-9]+",
         "double": r"-?([0-9]+\.?[0-9]*|\.[0-9]+)|NaN",
-        "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}",
+        "timestamp_ntz": YEAR_PATTERN + r"-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}",
     }
     casts = {"int": "INTEGER", "double": "DOUBLE", "timestamp_ntz": "TIMESTAMP"}
     values, fails, number_fails, date_fails = [], [], [], []
