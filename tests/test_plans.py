@@ -1,5 +1,5 @@
 """Physical plans: date filters reach the Parquet scan, unread columns are
-pruned, and no batch job evaluates Python per row."""
+pruned, no batch job evaluates Python per row and none joins without keys."""
 
 import contextlib
 import inspect
@@ -32,3 +32,4 @@ def test_batch_jobs_stay_in_the_jvm(spark, small_dir):
                 continue
             plan = _plan(job(spark, small_dir))
             assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
