@@ -83,3 +83,14 @@ def test_export_formats_match_sql(spark, medium_dir):
 
     actual = exports.export_report_formats_job(spark, medium_dir).collect()
     assert_rows_match(actual, duck_rows(medium_dir, exports.EXPORT_REPORT_FORMATS_SQL), ordered=False)
+
+
+def test_command_line_runs_one_report(spark, scratch, medium_dir, capsys):
+    from tillroll.__main__ import main
+
+    args = ["--tables", medium_dir, "--output", scratch, "--as-of", "2021-07-01 00:00:00"]
+    assert main(["2", "20", "parquet", *args]) == 0
+    assert capsys.readouterr().out.strip().endswith("user_total_purchase_in_last_20_months_merged.parquet")
+    with pytest.raises(SystemExit):
+        main(["3", "20", "csv", *args])
+    assert sorted(os.listdir(scratch)) == ["user_total_purchase_in_last_20_months_merged.parquet"]
