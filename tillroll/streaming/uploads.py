@@ -186,7 +186,10 @@ def category_discount_parts_stream(spark: SparkSession, receipt_landing: str, it
     and a receipt line contributes the product, so
     ``sum(discounted) = sum over ids of receipts(id) * discounted(id)``.
     These partial sums are one streaming aggregation of a union of both
-    streams, however late either side arrives.
+    streams, however late either side arrives: the join of items with
+    receipt lines on the receipt id is carried out through the shared key
+    of that aggregation, so its state holds sums per id and category rather
+    than every row of both streams, and no match is ever dropped.
     """
     receipts = scan_receipts_by_position(upload_stream(spark, receipt_landing)).where(
         (F.col("receipt_purchase_date") > lookback_cutoff(months, as_of)) & F.col("receipt_id").isNotNull()
