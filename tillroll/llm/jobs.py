@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, language, mixing, search, secrets, toxicity
+from tillroll.llm import contamination, language, mixing, near_duplicates, pages, search, secrets, tokens, toxicity
 from tillroll.llm.language import in_fold
+from tillroll.llm.rows import release_shuffles
+from tillroll.session import fresh_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +77,25 @@ def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out))
     return language.identify_languages(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    found = pages.extract_main_text(_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+    return found.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("long").alias("n_chars"))
+
+
+def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files and read them back."""
+    path = fresh_dir(spark, "token-files")
+    tokens.write_tokens(_table(spark, tables_dir, "documents"), path)
+    release_shuffles(spark)
+    return tokens.read_tokens(spark, path)
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, by shingles of two words; the one
+    with the smallest id of each group is kept."""
+    found = near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
