@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, language, mixing, near_duplicates, pages, search, secrets, tokens, toxicity
+from tillroll.llm import contamination, language, mixing, near_duplicates, pages, repeats, search, secrets, tokens, toxicity
 from tillroll.llm.language import in_fold
 from tillroll.llm.rows import release_shuffles
 from tillroll.session import fresh_dir
@@ -99,3 +99,9 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     with the smallest id of each group is kept."""
     found = near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages of 20 words that occur earlier."""
+    found = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
