@@ -39,7 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     and all documents without an id."""
     groups = near_duplicates(docs)
     repeated = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "repeated-documents")
-    return docs.join(repeated, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The list grows with the documents, so it is not broadcast.
+    return docs.join(repeated.hint("merge"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Each document as often as the mix of sources takes it."""
     mix = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
     mix = stored(mix.where("_copies > 0"), "mix")
-    taken = docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_id")))
+    # One row for each document: too many to broadcast.
+    taken = docs.join(mix.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -168,8 +168,9 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
                 good = pa.array((100 * shared >= percent * union) & (union > 0))
                 yield pa.RecordBatch.from_arrays([some.column(0).filter(good), some.column(1).filter(good)], ["src", "dst"])
 
-    left = texts.select(F.col("node").alias("src"), F.col("text").alias("left"))
-    right = texts.select(F.col("node").alias("dst"), F.col("text").alias("right"))
+    # Pairs and texts both grow with the documents: neither is broadcast.
+    left = texts.select(F.col("node").alias("src"), F.col("text").alias("left")).hint("merge")
+    right = texts.select(F.col("node").alias("dst"), F.col("text").alias("right")).hint("merge")
     joined = pairs.select("src", "dst").join(left, "src").join(right, "dst").select("src", "dst", "left", "right")
     return joined.mapInArrow(compare, "src long, dst long").distinct()
 
@@ -212,10 +213,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     usable = sets.where("n_shingles > 0 and node is not null")
     classes = stored(usable.groupBy("set_a", "set_b").agg(F.min("node").alias("first")), "equal-sets")
     firsts = classes.select(F.col("first").alias("node")).distinct()
-    nodes = stored(usable.select("node", "signature").join(firsts, "node").dropDuplicates(["node"]), "distinct-sets")
+    nodes = stored(usable.select("node", "signature").join(firsts.hint("merge"), "node").dropDuplicates(["node"]), "distinct-sets")
     pairs = stored(candidate_pairs(nodes, percent / 100), "candidates")
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    texts = stored(ids.where("text is not null").join(wanted, "node"), "candidate-texts")
+    texts = stored(ids.where("text is not null").join(wanted.hint("merge"), "node"), "candidate-texts")
 
     either = pairs.union(pairs.select("dst", "src", "alike")).toDF("src", "dst", "alike")
     # Among equally similar ones any will do; a hash keeps one node from

@@ -15,26 +15,27 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import pieces, ship_package
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 SEGMENT_IDS = 2 << 20
 # Frequencies add up to 2**SHARE_BITS; states stay from LOWEST to 2**63.
 SHARE_BITS = 20
 LOWEST = 1 << 31
 MAGIC = b"TRANS001"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 _WORD = np.uint64(32)
 
 
@@ -135,12 +136,21 @@ def unpack_ids(payload: bytes, from_block: int = 0, to_block: int | None = None)
     return ids, lengths
 
 
+# How byte-level tokenizers split text into words, and the characters they
+# write for bytes that are not printable (the others stand for themselves).
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARACTERS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
+
+
 class TextEncoder:
     """Ids of texts, as the tokenizers library gives them.
 
-    A byte-level tokenizer with the usual word pattern never joins what lies
-    on both sides of the first space after a word, so the ids of words are
-    kept and looked up.  Other tokenizers get each text as a whole.
+    A byte-level tokenizer encodes each word by itself, and never joins what
+    lies on both sides of the first space after a word.  So texts are cut at
+    single spaces, the ids of the pieces and of the words in them are kept
+    and looked up, and only new words go to the library's model.  Other
+    tokenizers, and texts with a special token, are encoded as a whole.
     """
 
     def __init__(self, definition: str):
@@ -148,28 +158,51 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
-        split = parts.get("pre_tokenizer") or {}
+        split, model = parts.get("pre_tokenizer") or {}, parts.get("model") or {}
         self.by_word = (
             parts.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
-            and not split.get("add_prefix_space", True) and (parts.get("model") or {}).get("dropout") is None
-            and not any(t.get(k) for t in parts.get("added_tokens", []) for k in ("lstrip", "rstrip", "single_word"))
-            and not any(" " in t["content"] for t in parts.get("added_tokens", [])))
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            and not split.get("add_prefix_space", True) and model.get("type") == "BPE" and not model.get("dropout"))
+        self.special = [t["content"] for t in parts.get("added_tokens", [])]
+        self.split = regex.compile(WORD_PATTERN).findall
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of text that begins and ends where words do."""
+        found = []
+        for word in self.split(piece):
+            ids = self.words.get(word)
+            if ids is None:
+                written = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                ids = self.words[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The little-endian 32-bit ids of each text."""
-        if not self.by_word:
-            return self._ids(texts)
-        cut = [re.split(r"(?<=\S)(?= )", t) if "  " in t else [p if i == 0 else f" {p}" for i, p in enumerate(t.split(" "))]
-               for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        missing = list(set().union(*cut) - self.known.keys())
-        self.known.update(zip(missing, self._ids(missing)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        """The 32-bit ids of each text."""
+        for kept in (self.words, self.pieces):
+            if len(kept) > CACHED_WORDS:
+                kept.clear()
+        out = []
+        for text in texts:
+            if not self.by_word or any(s in text for s in self.special):
+                out.append(self._whole(text))
+                continue
+            if "  " in text:
+                out.append(self._piece(text))
+                continue
+            first, *rest = text.split(" ")
+            ids = list(map(self.pieces.get, rest))
+            if None in ids:
+                for i, found in enumerate(ids):
+                    if found is None:
+                        # A word may be new more than once in a text.
+                        ids[i] = self.pieces.get(rest[i]) or self.pieces.setdefault(rest[i], self._piece(f" {rest[i]}"))
+            out.append(self._piece(first) + b"".join(ids))
+        return out
 
 
 _encoders: dict[int, TextEncoder] = {}

@@ -150,7 +150,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
         return table.column("text").combine_chunks()
 
     present = docs.where(F.col(key).isNotNull())
-    toxic = present.join(marks.where(F.col("_toxic") == 1), key, "left_semi")
+    # The keys of the toxic sample, about ``most_toxic`` in number, go to the
+    # texts, so that the texts need not be shuffled.
+    confirmed = present.select(key).join(marks.where(F.col("_toxic") == 1), key, "left_semi").where(
+        _fraction(F.col(key)) < most_toxic / max(total["toxic"], 1)).distinct()
+    toxic = present.join(F.broadcast(confirmed), key, "left_semi")
     return train(sample(toxic, total["toxic"], most_toxic), sample(present, total["rows"], most_unlabelled), prior)
 
 
