@@ -9,7 +9,8 @@ These last draws use the cube method: the probabilities move together, along
 directions that change neither the expected number of documents nor that of
 words, until each is 0 or 1.  Two documents at most stay undecided in every
 block; the undecided ones of all blocks are balanced against each other in
-turn, and the last two of a source are rounded to the nearest word total.
+turn, and the last two of a source are rounded to the nearest word total.  If
+one of them is very long, a few other documents make up for the difference.
 """
 
 from __future__ import annotations
@@ -97,6 +98,19 @@ def land(chances: list[float], sizes: list[int]) -> list[float]:
     return out
 
 
+def settle(done: list[float], chances: list[float], sizes: list[int]) -> list[float]:
+    """Turn round a few decisions, from the longest document down, each of
+    which at least halves the distance to the expected number of words."""
+    out = list(done)
+    ahead = sum(d * s for d, s in zip(done, sizes)) - sum(c * s for c, s in zip(chances, sizes))
+    for i in sorted(range(len(out)), key=lambda i: -sizes[i]):
+        if 0.0 < chances[i] < 1.0:
+            after = ahead + (1 - 2 * out[i]) * sizes[i]
+            if abs(after) <= abs(ahead) / 2:
+                out[i], ahead = 1 - out[i], after
+    return out
+
+
 def _balance_blocks(rows: DataFrame, blocks, last: bool) -> DataFrame:
     """Balance the rows in blocks of one source; ``blocks`` is a column with
     the number of blocks of a row's source."""
@@ -110,7 +124,7 @@ def _balance_blocks(rows: DataFrame, blocks, last: bool) -> DataFrame:
         draw = random.Random(zlib.crc32(f"{source}/{block}/{len(sizes)}".encode()))
         done = balance(chances, sizes, draw)
         if last:
-            done = land(done, sizes)
+            done = settle(land(done, sizes), chances, sizes)
         return table.set_column(table.column_names.index("chance"), "chance", pa.array(done, pa.float64()))
 
     return rows.groupBy("source", "_block").applyInArrow(run, rows.schema).drop("_block")

@@ -6,6 +6,9 @@ host's pages are its template and are deleted wherever they occur.  Elements
 whose name or class says that they are menus, notices, adverts or the like go
 too, since a host with few pages shows no template.  Of what is left, the
 ``article`` or ``main`` element is taken if there is one, else the body.
+
+Copies of a page under other addresses count as one page, and paragraphs of
+an ``article`` are never template: passages that many articles quote are text.
 """
 
 from __future__ import annotations
@@ -34,22 +37,28 @@ MARKS = set("""ad ads advert advertisement advertising banner breadcrumb breadcr
 consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice pagination
 popup promo promotion related search share sharing sidebar social sponsored subscribe""".split())
 MAIN = {"article", "main"}
+# Elements that hold running text.
+PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 # An element is a host's template on this share of its pages, and so many.
 TEMPLATE_SHARE = 0.3
 TEMPLATE_PAGES = 4
 
 
 class Element:
-    __slots__ = ("name", "skip", "parts", "digest")
+    """An element with its texts and elements in order, whether its name or
+    class rules it out, whether it is in an article, and the hash of its
+    contents."""
+
+    __slots__ = ("name", "skip", "article", "parts", "digest")
 
-    def __init__(self, name: str, skip: bool):
-        self.name, self.skip, self.parts, self.digest = name, skip, [], 0
+    def __init__(self, name: str, skip: bool, article: bool):
+        self.name, self.skip, self.article, self.parts, self.digest = name, skip, article, [], 0
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("html", False)
+        self.root = Element("html", False, False)
         self.open = [self.root]
 
     def handle_starttag(self, name: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -61,7 +70,7 @@ class _Reader(HTMLParser):
         if attributes and name not in MAIN and name not in ("html", "body"):
             marks = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v)
             skip = skip or not MARKS.isdisjoint(re.split(r"[\s_-]+", marks.lower()))
-        element = Element(name, skip)
+        element = Element(name, skip, name == "article" or self.open[-1].article)
         self.open[-1].parts.append(element)
         if name not in EMPTY:
             self.open.append(element)
@@ -110,12 +119,17 @@ def subtree_digests(root: Element) -> list[int]:
     return sorted({e.digest for e in _below(root) if e.parts and e.name in BLOCKS and e.name not in ("html", "body", *MAIN)})
 
 
+def page_digest(root: Element) -> int:
+    """The hash of the main element, or of the page if it has none."""
+    return next((e.digest for e in _below(root) if e.name in MAIN), root.digest)
+
+
 def main_text(root: Element, template: set[int]) -> str:
     """The blocks of the main element, one a line, without the elements in
     ``template``."""
 
     def kept(element: Element) -> bool:
-        return not element.skip and element.digest not in template
+        return not element.skip and (element.article and element.name in PROSE or element.digest not in template)
 
     tops, todo = [], [root]
     while todo:
@@ -164,13 +178,17 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ke
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, 1):
-                found = [subtree_digests(parse(h)) for h in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))], ["_host", "digests"])
+                roots = [parse(h) for h in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([page_digest(r) for r in roots], pa.int64()),
+                     pa.array([subtree_digests(r) for r in roots], pa.list_(pa.int64()))], ["_host", "page", "digests"])
 
     named = packed.where(F.col("_host") != "").select("_host", "_html")
-    counted = named.mapInArrow(digests, "_host string, digests array<long>").select("_host", F.explode("digests").alias("digest"))
+    distinct = stored(named.mapInArrow(digests, "_host string, page long, digests array<long>").groupBy("_host", "page").agg(
+        F.min("digests").alias("digests")), "distinct-pages")
+    counted = distinct.select("_host", F.explode("digests").alias("digest"))
     counted = counted.groupBy("_host", "digest").count().where(F.col("count") >= TEMPLATE_PAGES)
-    hosts = named.groupBy("_host").agg(F.count(F.lit(1)).alias("pages"))
+    hosts = distinct.groupBy("_host").agg(F.count(F.lit(1)).alias("pages"))
     # A page has so many elements, so few of them can be on a large share of
     # all pages: the list of a host is short however many pages it has.
     templates = stored(
