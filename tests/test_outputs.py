@@ -11,7 +11,7 @@ from tillroll.operators import reports as R
 from tillroll.plans import exports
 from tillroll.plans import run_report as RR
 from tillroll.plans.settings import LOOKBACK_MONTHS, REPORT_AS_OF
-from tillroll.sinks.writers import read_report, with_position, write_report
+from tillroll.sinks.writers import read_report, with_file_position, with_position, write_report
 from tillroll.sources.tables import read_table
 
 
@@ -41,9 +41,9 @@ def test_formats_round_trip_in_order(spark, scratch, odd_dir):
     expected = [tuple(r) for r in report.collect()]
     assert any(r[0] is None for r in expected) and any(r[1] is None for r in expected)
     for fmt in ("csv", "json", "parquet"):
-        path = write_report(report, f"{scratch}/out.{fmt}", fmt)
+        path = write_report(report, f"{scratch}/out.{fmt}", fmt, R.report_order("user_id", "purchase"))
         assert len(glob.glob(os.path.join(path, "part-*"))) == 1
-        back = with_position(read_report(spark, path, fmt, report.schema)).collect()
+        back = with_file_position(read_report(spark, path, fmt, report.schema)).collect()
         assert [r.position for r in back] == list(range(1, len(expected) + 1))
         assert_rows_match([(r.user_id, r.purchase) for r in back], expected)
 

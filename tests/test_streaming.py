@@ -1,6 +1,8 @@
 """Streaming jobs over a landing folder: each upload file is processed once,
 across stops and restarts, and the results equal the batch jobs."""
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from tests import brute
@@ -75,23 +77,24 @@ def test_dedup_passes_each_id_once(spark, scratch, odd_dir):
         if rid not in first or (r[0], r[1]) < (first[rid][0], first[rid][1]):
             first[rid] = r
     expected = [(rid, r[0], r[1], r[2 + 11], r[2 + 14]) for rid, r in first.items()]
-    assert_rows_match(spark.read.parquet(f"{scratch}/out").collect(), expected, ordered=False)
+    assert_rows_match(S.first_sightings(spark, f"{scratch}/out").collect(), expected, ordered=False)
 
 
-def test_hourly_scans_close_each_hour_once(spark, scratch, odd_dir):
+def test_hourly_scans_count_every_line(spark, scratch, odd_dir):
     lines = read_table(spark, odd_dir, "receipt_lines")
     landing = f"{scratch}/landing"
     for name in _files(lines):
         _land(lines, name, landing)
         S.hourly_scans_stream(spark, landing, f"{scratch}/hours", f"{scratch}/ck")
-    got = spark.read.parquet(f"{scratch}/hours").collect()
-    assert got and len({r.hour for r in got}) == len(got)
+    got = S.hourly_scans(spark, f"{scratch}/hours", as_of=AS_OF).collect()
     truth = {}
     for r in scan_receipts_by_position(lines).where("scan_date is not null").select("scan_date").collect():
         hour = r.scan_date.replace(minute=0, second=0, microsecond=0)
         truth[hour] = truth.get(hour, 0) + 1
-    # Lines arriving after their hour closed are left out, never added twice.
-    assert all(0 < r.n_scans <= truth[r.hour] for r in got)
+    # Every scan is counted, late ones and those dated in the future too.
+    assert {r.hour: r.n_scans for r in got} == truth
+    last = max(h for h in truth if str(h) <= AS_OF)
+    assert all(r.closed == (r.hour + timedelta(hours=3) <= last) for r in got)
 
 
 def test_ingest_keeps_watching_for_new_files(spark, scratch, odd_dir):

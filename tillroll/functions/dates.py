@@ -11,12 +11,10 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text layout of timestamps in the CSV uploads and in rendered reports.
-TIMESTAMP_LAYOUT = "yyyy-MM-dd HH:mm:ss.SSS"
 # Years run from 0001: year 0000 does not exist in the calendar (and has no
 # Python datetime either).
 YEAR_PATTERN = r"(?:[1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])"
-TIMESTAMP_PATTERN = r"^" + YEAR_PATTERN + r"-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+TIMESTAMP_PATTERN = r"^" + YEAR_PATTERN + r"-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def as_timestamp(value) -> Column:
@@ -72,5 +70,20 @@ def parse_strict_timestamp(text) -> Column:
 def format_timestamp_text(ts) -> Column:
     """Render a timestamp as ``yyyy-MM-dd HH:mm:ss.SSS``; sub-millisecond
     digits are cut, not rounded, and NULL stays NULL."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(ts, TIMESTAMP_LAYOUT)
+    text = (F.col(ts) if isinstance(ts, str) else ts).cast("string")
+    # The text of a timestamp leaves out zeros at the end of the fraction.
+    fraction = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)).otherwise("")
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 3, "0"))
+
+
+def microseconds_between(start, end) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end``, both without a time
+    zone; changes of the clock in the session's zone play no part."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    span = end - start
+
+    def part(unit):
+        return F.extract(F.lit(unit), span)
+
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional minus and digits (leading zeros allowed).
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Optional minus and digits with at most one decimal point, or NaN.
-NUMBER_PATTERN = r"^(-?([0-9]+\.?[0-9]*|\.[0-9]+)|NaN)$"
+NUMBER_PATTERN = r"^(-?([0-9]+\.?[0-9]*|\.[0-9]+)|NaN)\z"
 
 
 def _col(c) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import as_timestamp, format_timestamp_text, months_before
+from tillroll.functions.dates import as_timestamp, format_timestamp_text, microseconds_between, months_before
 from tillroll.functions.numbers import format_two_decimals
 from tillroll.functions.text import user_agent_app, user_agent_platform
 from tillroll.operators.quantiles import lower_median
@@ -275,7 +275,7 @@ def scan_lag_by_month(receipts: DataFrame, start: str = "2019-01-01 00:00:00",
                       end: str = "2021-07-01 00:00:00", late_hours: float = 720.0) -> DataFrame:
     """Per purchase month: receipts, late scans and the median scan delay in
     hours (the smallest lag with at least half the rows at or below it)."""
-    lag = F.timestamp_diff("MICROSECOND", F.col("receipt_purchase_date"), F.col("scan_date")).cast("double") / 3.6e9
+    lag = microseconds_between("receipt_purchase_date", "scan_date").cast("double") / 3.6e9
     rows = receipts.where(
         F.col("scan_date").isNotNull() & _in_range("receipt_purchase_date", start, end)
     ).select(_month("receipt_purchase_date").alias("month"), lag.alias("lag"))
@@ -300,7 +300,7 @@ def user_rfm(receipts: DataFrame, as_of=None) -> DataFrame:
         F.sum("receipt_total").alias("monetary"),
     )
     return summary.select(
-        "user_id", F.timestamp_diff("DAY", F.col("_last"), moment).cast("int").alias("recency_days"),
+        "user_id", F.floor(microseconds_between("_last", moment) / 86_400_000_000).cast("int").alias("recency_days"),
         "frequency", "monetary",
     )
 

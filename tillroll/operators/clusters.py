@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import microseconds_between
 from tillroll.session import shared_root
 
 
@@ -29,7 +30,7 @@ def _sessions(rows: DataFrame, gap_seconds: int) -> DataFrame:
     ``gap_seconds`` apart."""
     block = ["user_id", "receipt_total", "_day"]
     order = Window.partitionBy(*block).orderBy("receipt_purchase_date", "receipt_id")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("receipt_purchase_date").over(order), F.col("receipt_purchase_date"))
+    gap = microseconds_between(F.lag("receipt_purchase_date").over(order), "receipt_purchase_date")
     starts = F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
     tagged = rows.withColumn("_start", starts)
     running = Window.partitionBy(*block).orderBy("receipt_purchase_date", "receipt_id").rowsBetween(
@@ -118,7 +119,7 @@ def duplicate_upload_clusters(receipts: DataFrame, gap_minutes: int = 5) -> Data
         "user_id", "receipt_total", F.date_sub("_day", 1).alias("_day"), F.col("first").alias("next_first")
     )
     bridge_edges = ends.join(following, block).where(
-        F.timestamp_diff("MICROSECOND", F.col("last.last_ts"), F.col("next_first.first_ts"))
+        microseconds_between("last.last_ts", "next_first.first_ts")
         <= F.lit(gap_seconds * 1_000_000)
     ).select(F.col("last.head").alias("src"), F.col("next_first.head").alias("dst"))
     # A session with a single id links nothing by itself (a bridge carries

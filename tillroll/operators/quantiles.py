@@ -19,8 +19,8 @@ def lower_median(df: DataFrame, keys: list[str], value: str, bucket: Column) ->
     rows are <= L, and ``low`` and ``high`` are the extremes.
 
     ``bucket`` must be a coarse, non-decreasing function of ``value`` (for
-    example the whole hours of a lag); it bounds how many rows are ranked
-    exactly.  Rows with a NULL value are ignored.
+    example the whole hours of a lag); it bounds how many different values are put in
+    order.  Rows with a NULL value are ignored.
     """
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), bucket.alias("_b"))
     counts = v.groupBy(*keys, "_b").agg(
@@ -29,7 +29,7 @@ def lower_median(df: DataFrame, keys: list[str], value: str, bucket: Column) ->
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     counted = counts.select(
-        *keys, "_b", "_c", "_lo", "_hi",
+        *keys, "_b", "_c",
         F.sum("_c").over(running).alias("_cum"),
         F.sum("_c").over(whole).alias("_n"),
         F.min("_lo").over(whole).alias("_low"),
@@ -37,22 +37,12 @@ def lower_median(df: DataFrame, keys: list[str], value: str, bucket: Column) ->
     )
     wanted = F.floor((F.col("_n") + 1) / 2)
     target = counted.where((F.col("_cum") >= wanted) & (F.col("_cum") - F.col("_c") < wanted)).select(
-        *keys, "_b", (wanted - (F.col("_cum") - F.col("_c"))).alias("_r"), "_n", "_low", "_high", "_lo", "_hi"
+        *keys, "_b", (wanted - (F.col("_cum") - F.col("_c"))).alias("_r"), "_n", "_low", "_high"
     )
-    # A bucket holding one repeated value (a fixed deposit price, say)
-    # answers at once, however many rows it has; only buckets with several
-    # values have their rows ranked.
-    settled = target.where(F.col("_lo") == F.col("_hi")).select(
-        *keys, F.col("_n").alias("n"), F.col("_lo").alias("median"),
-        F.col("_low").alias("low"), F.col("_high").alias("high"),
-    )
-    open_buckets = target.where(F.col("_lo") != F.col("_hi")).drop("_lo", "_hi")
-    candidates = v.join(open_buckets, [*keys, "_b"], "inner")
-    ranked = candidates.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys).orderBy("_v"))
-    )
-    exact = ranked.where(F.col("_rn") == F.col("_r")).select(
-        *keys, F.col("_n").alias("n"), F.col("_v").alias("median"),
-        F.col("_low").alias("low"), F.col("_high").alias("high"),
-    )
-    return settled.unionByName(exact)
+    # Rows of the bucket are counted by value, so that no task sorts the rows
+    # of a bucket that holds a large share of them.
+    values = v.join(target, [*keys, "_b"]).groupBy(*keys, "_v").agg(
+        F.count(F.lit(1)).alias("_c"), *[F.first(c).alias(c) for c in ("_r", "_n", "_low", "_high")])
+    up_to = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_v"))
+    return values.withColumn("_cum", up_to).where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))).select(
+        *keys, F.col("_n").alias("n"), F.col("_v").alias("median"), F.col("_low").alias("low"), F.col("_high").alias("high"))

@@ -266,6 +266,11 @@ def top_discount_categories(items: DataFrame, receipts: DataFrame, months: int =
     return ranked_top(report, k, [F.col("discount").desc_nulls_last(), F.col("category").asc()])
 
 
+def report_order(key: str, value: str) -> list:
+    """The order of all reports: largest value first, ties by key."""
+    return [F.col(value).desc_nulls_last(), F.col(key).asc_nulls_last()]
+
+
 def top_users(receipts: DataFrame, months: int = 20, as_of=None, k: int = 70) -> DataFrame:
     """The ``k`` users with the largest receipt totals."""
     report = user_totals(receipts, months, as_of)

@@ -16,6 +16,7 @@ from tillroll.sinks.writers import (
     TEXT_LAYOUTS,
     read_report,
     render_text_line,
+    with_file_position,
     with_position,
     write_report,
     write_text_lines,
@@ -46,8 +47,8 @@ def report_text_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "text-export")
     parts = []
     for layout in TEXT_LAYOUTS:
-        path = write_text_lines(lines.where(F.col("layout") == layout).orderBy("position"), f"{out}/{layout}")
-        read = with_position(spark.read.text(path).select(F.col("value").alias("line")))
+        path = write_text_lines(lines.where(F.col("layout") == layout), f"{out}/{layout}", [F.col("position")])
+        read = with_file_position(spark.read.text(path)).withColumnRenamed("value", "line")
         parts.append(read.select(F.lit(layout).alias("layout"), "position", "line"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -59,8 +60,8 @@ def export_report_formats_job(spark: SparkSession, tables_dir: str) -> DataFrame
     out = fresh_dir(spark, "format-export")
     parts = []
     for fmt in FORMATS:
-        path = write_report(report, f"{out}/user_total_purchase.{fmt}", fmt)
-        read = with_position(read_report(spark, path, fmt, report.schema))
+        path = write_report(report, f"{out}/user_total_purchase.{fmt}", fmt, R.report_order("user_id", "purchase"))
+        read = with_file_position(read_report(spark, path, fmt, report.schema))
         parts.append(read.select(F.lit(fmt).alias("format"), "position", "user_id", "purchase"))
     return reduce(DataFrame.unionByName, parts)
 

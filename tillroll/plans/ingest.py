@@ -3,9 +3,9 @@
 Each run loads only the upload files not loaded before.  A run writes, in a
 single Spark write, the typed rows of the new files, their quarantined
 lines and one ledger row per new file, into a new ``batch=<id>`` folder.
-The write commits as a whole or leaves nothing visible, so the ledger
-always matches the data: a run that stops part-way is simply redone by the
-next run, and no file is loaded twice or skipped.
+A batch counts once Spark has marked it as complete, for the ledger and for
+all readers: a run that stops part-way is redone by the next run, and no file
+is loaded twice or skipped.
 """
 
 from __future__ import annotations
@@ -14,17 +14,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tillroll.schemas import ITEM_FIELDS, RECEIPT_FIELDS
 from tillroll.sources.uploads import scan_items_by_position, scan_receipts_by_position
 
 
 def _committed(spark: SparkSession, table_root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_root)
-    except AnalysisException:
-        return None
+    """The batches that Spark has marked as complete, or None without any.
+
+    Spark moves the files of a batch into place one by one and writes the
+    marker last, so a batch without it may lack files and is not read.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(table_root)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    markers = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(root, "batch=*/_SUCCESS"))
+    batches = [marker.getPath().getParent().toString() for marker in markers or []]
+    return spark.read.option("basePath", table_root).parquet(*batches) if batches else None
 
 
 def loaded_files(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -61,15 +66,22 @@ def ingest_uploads(lines: DataFrame, table_root: str, fields) -> str | None:
     return path
 
 
+def _batches(spark: SparkSession, table_root: str) -> DataFrame:
+    committed = _committed(spark, table_root)
+    if committed is None:
+        raise ValueError(f"nothing has been loaded into {table_root} yet")
+    return committed
+
+
 def ingested_table(spark: SparkSession, table_root: str, fields) -> DataFrame:
     """The typed rows loaded so far, with ``file_name`` and ``line_no``."""
     names = [name for name, _ in fields]
-    return spark.read.parquet(table_root).where(F.col("kind") == "loaded").select("file_name", "line_no", *names)
+    return _batches(spark, table_root).where(F.col("kind") == "loaded").select("file_name", "line_no", *names)
 
 
 def ingested_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     """The quarantined lines so far, with their reason."""
-    return spark.read.parquet(table_root).where(F.col("kind") == "quarantined").select(
+    return _batches(spark, table_root).where(F.col("kind") == "quarantined").select(
         "file_name", "line_no", "line", "reason"
     )
 

@@ -35,49 +35,41 @@ def strip_line_end(line) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def split_csv_cells(text) -> Column:
-    """Split one CSV line into its cells.
-
-    Quoted cells lose their quotes and ``""`` becomes ``"``; empty cells are
-    NULL.  Text is otherwise kept as written, spaces and case included.
-    """
+def raw_csv_cells(text) -> Column:
+    """Split one CSV line into its cells, quotes and all."""
     text = F.col(text) if isinstance(text, str) else text
     # Most lines hold no quote at all: a plain split on commas is exact for
     # them and much cheaper than the quote-aware pattern.
-    raw = F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
         F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_PATTERN), 1)
     )
 
-    def unquote(cell):
-        quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-        inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell == "", F.lit(None)).when(quoted, F.nullif(inner, F.lit(""))).otherwise(cell)
 
-    return F.transform(raw, unquote)
+def unquote_cell(cell: Column) -> Column:
+    """The text of a raw cell: quotes around it go and ``""`` inside becomes
+    ``"``; an empty cell is NULL."""
+    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
+    inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell == "", F.lit(None)).when(quoted, F.nullif(inner, F.lit(""))).otherwise(cell)
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a batch of upload lines over all task slots when the scan
-    yields fewer partitions than there are slots.
+def split_csv_cells(text) -> Column:
+    """Split one CSV line into the texts of its cells, otherwise kept as
+    written, spaces and case included."""
+    return F.transform(raw_csv_cells(text), unquote_cell)
 
-    Parsing is the costly part of reading uploads and each line is parsed on
-    its own, so a few large unsplittable inputs would otherwise leave cores
-    idle.  Large inputs already arrive in many partitions and are left as
-    they are (no shuffle); streams are never touched.
-    """
-    if lines.isStreaming:
-        return lines
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < slots:
-        return lines.repartition(slots)
-    return lines
+
+def surplus_cells(cells: Column, n: int) -> Column:
+    """Whether a raw cell after the first ``n`` holds anything."""
+    beyond = F.slice(cells, n + 1, F.greatest(F.size(cells) - n, F.lit(0)))
+    return F.size(F.array_remove(F.array_remove(beyond, ""), '""')) > 0
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of the uploads: not a header, not blank; adds ``text``,
     the line without its final carriage return."""
     return (
-        spread_lines(lines).where(F.col("line_no") != 1)
+        lines.where(F.col("line_no") != 1)
         .withColumn("text", strip_line_end("line"))
         .where(F.col("text") != "")
     )
@@ -102,16 +94,15 @@ def typed_cell(raw: Column, dtype):
 def _scan_by_position(lines: DataFrame, fields, keep_text: bool) -> DataFrame:
     n = len(fields)
     parsed = data_lines(lines).select(
-        "file_name", "line_no", "line", split_csv_cells("text").alias("cells")
+        "file_name", "line_no", "line", raw_csv_cells("text").alias("cells")
     )
     typed, failures, kinds = [], [], []
     for i, (name, dtype) in enumerate(fields):
-        value, failed = typed_cell(F.get(F.col("cells"), i), dtype)
+        value, failed = typed_cell(unquote_cell(F.get(F.col("cells"), i)), dtype)
         typed.append(value.cast(dtype).alias(name))
         failures.append(F.when(failed, F.lit(name)))
         kinds.append((failed, dtype))
-    beyond = F.slice("cells", n + 1, F.greatest(F.size("cells") - n, F.lit(0)))
-    extra = F.size(F.array_compact(beyond)) > 0
+    extra = surplus_cells(F.col("cells"), n)
     failures.append(F.when(extra, F.lit("extra")))
     bad_number = F.lit(False)
     bad_date = F.lit(False)
@@ -161,7 +152,7 @@ def loadable_lines(scanned: DataFrame, fields) -> DataFrame:
     return scanned.where(F.size("bad_cells") == 0).select("file_name", "line_no", *names)
 
 
-def scan_receipts_by_header(lines: DataFrame, names=None, max_broadcast_files: int = 200_000) -> DataFrame:
+def scan_receipts_by_header(lines: DataFrame, names=None) -> DataFrame:
     """Read receipt uploads as text columns named by each file's header.
 
     Header names are lower-cased; ``names`` lists the output columns (the 16
@@ -177,17 +168,14 @@ def scan_receipts_by_header(lines: DataFrame, names=None, max_broadcast_files: i
     positions = headers.select(
         "file_name", *[F.array_position("header", F.lit(n)).alias(f"pos_{n}") for n in names]
     )
-    parsed = data_lines(lines).select("file_name", "line_no", split_csv_cells("text").alias("cells"))
-    # One header row per file.  A file's lines must not meet in one task, so
-    # the headers are broadcast when their count is checked to be small;
-    # otherwise adaptive execution splits the skewed file partitions.
-    if positions.count() <= max_broadcast_files:
-        positions = F.broadcast(positions)
+    parsed = data_lines(lines).select("file_name", "line_no", raw_csv_cells("text").alias("cells"))
+    # One header row per file: Spark broadcasts them if they turn out small,
+    # and otherwise splits the partitions of files with many lines.
     joined = parsed.join(positions, "file_name", "inner")
     return joined.select(
         "file_name",
         "line_no",
-        *[F.get(F.col("cells"), F.col(f"pos_{n}") - 1).alias(n) for n in names],
+        *[unquote_cell(F.get(F.col("cells"), F.col(f"pos_{n}").cast("int") - 1)).alias(n) for n in names],
     )
 
 

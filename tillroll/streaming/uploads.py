@@ -19,15 +19,10 @@ for a job that keeps watching.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tillroll.functions.dates import lookback_cutoff
+from tillroll.functions.dates import as_timestamp, lookback_cutoff
 from tillroll.operators import reports as R
 from tillroll.schemas import RECEIPT_FIELDS, UPLOAD_LINES_SCHEMA
 from tillroll.sources.uploads import scan_items_by_position, scan_receipts_by_position
@@ -101,9 +96,12 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
 
 
 def state_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                        months: int = 20, as_of=None, trigger: str = "once"):
+                        months: int, as_of, trigger: str = "once"):
     """Running state totals over arriving receipt uploads (recent scans).
 
+    Sums only grow, so the ``months`` are counted back from a fixed ``as_of``;
+    a report for another time starts with a new checkpoint.
+
     The per-state sums live in the checkpointed state store; each
     micro-batch writes the complete, current table to its epoch folder.
     """
@@ -119,9 +117,9 @@ def state_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
 
 
 def user_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       months: int = 20, as_of=None, trigger: str = "once"):
-    """Per-user totals of recent purchases; each micro-batch emits the users
-    whose totals changed (update mode)."""
+                       months: int, as_of, trigger: str = "once"):
+    """Per-user totals of recent purchases, counted back from a fixed
+    ``as_of``; each micro-batch emits the users whose totals changed."""
     typed = scan_receipts_by_position(upload_stream(spark, landing_dir))
     kept = typed.where(F.col("receipt_purchase_date") > lookback_cutoff(months, as_of))
     totals = kept.groupBy("user_id").agg(F.sum("receipt_total").alias("purchase"))
@@ -130,54 +128,30 @@ def user_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
     return _await([_start(writer, trigger)], trigger)
 
 
-DEDUP_OUTPUT = T.StructType([
-    T.StructField("receipt_id", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("receipt_total", T.DoubleType()),
-    T.StructField("modify_date", T.TimestampNTZType()),
-])
-DEDUP_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_sighting(key, batches, state):
-    """Pass on the earliest line of an id the first time the id is seen."""
-    import pandas as pd
-
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["file_name", "line_no"], kind="stable").head(1)
-    state.update((True,))
-    yield first[["receipt_id", "file_name", "line_no", "receipt_total", "modify_date"]]
-
-
 def dedup_receipts_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                           trigger: str = "once"):
-    """Pass each receipt id on once, from its first line in arrival order
-    (file name, then line number); later resends and corrections drop.
+    """The first clean line of each receipt id, by file name and line number;
+    later resends and corrections change nothing.
 
-    Seen ids are kept in the checkpointed state store without expiry.
+    The checkpointed state holds one line for each id.  Each micro-batch emits
+    the ids it has lines of; :func:`first_sightings` reads the result.
     """
-    # Ship the per-key function by value so Python workers need not have
-    # this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     typed = scan_receipts_by_position(upload_stream(spark, landing_dir))
-    clean = typed.where((F.size("bad_cells") == 0) & F.col("receipt_id").isNotNull()).select(
-        "receipt_id", "file_name", "line_no", "receipt_total", "modify_date"
-    )
-    firsts = clean.groupBy("receipt_id").applyInPandasWithState(
-        _first_sighting, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = firsts.writeStream.format("parquet").outputMode("append") \
-        .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
+    clean = typed.where((F.size("bad_cells") == 0) & F.col("receipt_id").isNotNull())
+    firsts = clean.groupBy("receipt_id").agg(
+        F.min(F.struct("file_name", "line_no", "receipt_total", "modify_date")).alias("_line")).select("receipt_id", "_line.*")
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
+        .foreachBatch(_epoch_writer(out_dir))
     return _await([_start(writer, trigger)], trigger)
 
 
+def first_sightings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(receipt_id, file_name, line_no, receipt_total, modify_date)``."""
+    return latest_per_key(spark, out_dir, ["receipt_id"])
+
+
 def category_discount_parts_stream(spark: SparkSession, receipt_landing: str, item_landing: str, out_dir: str,
-                                   checkpoint_dir: str, months: int = 20, as_of=None, trigger: str = "once"):
+                                   checkpoint_dir: str, months: int, as_of, trigger: str = "once"):
     """Running per-receipt-id parts of the category discount report.
 
     Items and receipts arrive separately and in any order.  For each
@@ -226,34 +200,43 @@ def category_discounts_from_parts(spark: SparkSession, out_dir: str) -> DataFram
     )
 
 
-def hourly_scans_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                        lateness: str = "2 hours", trigger: str = "once"):
-    """Scanned receipts per hour of scan time.  An hour is closed and
-    written once the watermark (latest scan time seen less ``lateness``)
-    passes its end; later lines for a closed hour are dropped."""
+def hourly_scans_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, trigger: str = "once"):
+    """Scanned receipts per hour of scan time; each micro-batch emits the
+    hours whose counts changed.
+
+    The state holds one count for each hour, so no hour has to be given up
+    and a late line still counts.  :func:`hourly_scans` tells which hours are
+    closed.
+    """
     typed = scan_receipts_by_position(upload_stream(spark, landing_dir))
-    counts = (
-        typed.where(F.col("scan_date").isNotNull())
-        .withColumn("scan_time", F.col("scan_date").cast("timestamp"))
-        .withWatermark("scan_time", lateness)
-        .groupBy(F.window("scan_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("n_scans"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("hour"), "n_scans")
-    )
-    writer = counts.writeStream.format("parquet").outputMode("append") \
-        .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
+    counts = typed.where(F.col("scan_date").isNotNull()).groupBy(F.window("scan_date", "1 hour").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("n_scans")).select(F.col("_hour.start").alias("hour"), "n_scans")
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
+        .foreachBatch(_epoch_writer(out_dir))
     return _await([_start(writer, trigger)], trigger)
 
 
+def hourly_scans(spark: SparkSession, out_dir: str, lateness_hours: int = 2, as_of=None) -> DataFrame:
+    """``(hour, n_scans, closed)``: an hour is closed once scans have been
+    seen from ``lateness_hours`` after its end.  Scans dated after ``as_of``
+    (now by default) are mistakes and close no hour."""
+    hours = latest_per_key(spark, out_dir, ["hour"])
+    seen = hours.where(F.col("hour") <= as_timestamp(as_of)).agg(F.max("hour").alias("_seen"))
+    closes = F.timestamp_add("HOUR", F.lit(1 + lateness_hours), F.col("hour"))
+    return hours.join(F.broadcast(seen)).select("hour", "n_scans", F.coalesce(closes <= F.col("_seen"), F.lit(False)).alias("closed"))
+
+
 __all__ = [
     "upload_stream",
     "ingest_receipts_stream",
     "state_totals_stream",
     "user_totals_stream",
     "dedup_receipts_stream",
+    "first_sightings",
     "category_discount_parts_stream",
     "category_discounts_from_parts",
     "hourly_scans_stream",
+    "hourly_scans",
     "latest_epoch",
     "latest_per_key",
 ]
