@@ -65,7 +65,9 @@ def pack_ids(ids: np.ndarray, lengths: np.ndarray) -> bytes:
     first = np.cumsum(shares, dtype=np.uint64) - shares
     blocks = -(-len(ids) // BLOCK_IDS)
     grid = np.zeros(blocks * BLOCK_IDS, np.int64)
-    grid[: len(ids)] = np.searchsorted(present, ids)
+    rank = np.zeros(int(present[-1]) + 1, np.int64)
+    rank[present] = np.arange(len(present))
+    grid[: len(ids)] = rank[ids]
     grid = np.ascontiguousarray(grid.reshape(blocks, BLOCK_IDS).T)
     tail = len(ids) - (blocks - 1) * BLOCK_IDS
     state = np.full(blocks, LOWEST, np.uint64)
