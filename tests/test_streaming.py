@@ -117,3 +117,19 @@ def test_ingest_keeps_watching_for_new_files(spark, scratch, odd_dir):
     raw = [tuple(r) for r in lines.select("file_name", "line_no", "line").collect()]
     expected = [r for r in brute.scan_receipts(raw) if not r[-2]]
     assert spark.read.parquet(f"{scratch}/table").count() == len(expected)
+
+
+def test_readers_need_no_folder_older_than_the_last_whole_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "EPOCHS_PER_TABLE", 3)
+    write = S._epoch_writer(f"{scratch}/out", ["key"])
+    expected = {}
+    for batch_id, keys in enumerate([["a", "b", None], ["a"], ["c"], [None, "d"], ["b"], [], ["a"], ["e"]]):
+        rows = [(k, batch_id) for k in keys]
+        expected.update(rows)
+        # A stopped micro-batch is written again.
+        for _ in range(2):
+            write(spark.createDataFrame(rows, "key string, n int"), batch_id)
+        found = S.latest_per_key(spark, f"{scratch}/out", ["key"])
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(expected.items(), key=str)
+    kept = spark.read.parquet(f"{scratch}/out").where("epoch >= 6")
+    assert {r["key"] for r in kept.collect()} == set(expected)

@@ -37,19 +37,19 @@ def store_name_matches(receipts: DataFrame, min_receipts: int = 1) -> DataFrame:
     )
     chains = (
         spellings.where(F.col("n_receipts") >= min_receipts)
-        .select(F.array_join("words", " ").alias("chain"), F.size("words").alias("chain_words"))
-        .distinct()
+        .select(F.md5(F.array_join("words", " ")).alias("run")).distinct()
     )
     # Every leading run of a spelling's words, joined against the complete
-    # spellings; a chain can only match a run of its own length.
+    # spellings.  Runs and spellings stand for themselves as digests, so that
+    # a long name takes room in proportion to its words.
     runs = spellings.select(
-        "store_name", "n_receipts",
-        F.explode(F.transform(F.sequence(F.lit(1), F.size("words")),
-                              lambda n: F.array_join(F.slice("words", 1, n), " "))).alias("chain"),
+        F.md5("store_name").alias("name"),
+        F.posexplode(F.transform(F.sequence(F.lit(1), F.size("words")),
+                                 lambda n: F.md5(F.array_join(F.slice("words", 1, n), " ")))).alias("before", "run"),
     )
-    matched = runs.join(chains, "chain").groupBy("store_name", "n_receipts").agg(
-        F.min(F.struct("chain_words", "chain")).alias("best")
-    ).select("store_name", "n_receipts", F.col("best.chain").alias("chain"))
+    shortest = runs.join(chains, "run").groupBy("name").agg((F.min("before") + 1).alias("chain_words"))
+    matched = spellings.join(shortest, F.md5("store_name") == F.col("name")).select(
+        "store_name", "n_receipts", F.array_join(F.slice("words", F.lit(1), F.col("chain_words")), " ").alias("chain"))
     per_chain = Window.partitionBy("chain")
     ranked = Window.partitionBy("chain").orderBy(F.col("n_receipts").desc(), F.col("store_name").asc())
     return matched.select(

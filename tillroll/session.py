@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from the
 # measured sizes of their inputs, splits skewed shuffle partitions and
@@ -74,6 +74,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder under the shared root and read back: it
+    is computed once, and joins are planned by its measured size."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file functions can use the path."""
     if path.startswith("file://"):

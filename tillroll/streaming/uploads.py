@@ -10,7 +10,9 @@ sinks that commit each micro-batch once:
   once to readers (ingest);
 * ``foreachBatch`` writers that put each micro-batch in its own
   ``epoch=<batch id>`` folder, so a replayed batch rewrites exactly the
-  folder it wrote before (running aggregates).
+  folder it wrote before (running aggregates).  Such a folder holds the rows
+  that the micro-batch changed; every ``EPOCHS_PER_TABLE``-th one holds the
+  whole table, so that readers need no older folders.
 
 ``trigger="once"`` processes whatever has arrived and stops (the
 ``availableNow`` trigger); any other value is a processing-time interval
@@ -28,6 +30,10 @@ from tillroll.schemas import RECEIPT_FIELDS, UPLOAD_LINES_SCHEMA
 from tillroll.sources.uploads import scan_items_by_position, scan_receipts_by_position
 
 
+# Fixed for an output folder: its readers rely on it.
+EPOCHS_PER_TABLE = 20
+
+
 def upload_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The upload lines of files arriving in ``landing_dir``."""
     reader = spark.readStream.schema(UPLOAD_LINES_SCHEMA)
@@ -74,25 +80,38 @@ def ingest_receipts_stream(spark: SparkSession, landing_dir: str, table_dir: str
     return _await(queries, trigger)
 
 
-def _epoch_writer(out_dir: str):
+def _epoch_writer(out_dir: str, keys: list[str] | None = None):
+    """Writes each micro-batch to its epoch folder.  With ``keys`` (update-mode
+    outputs) the rows of earlier epochs join it where a whole table is due."""
     def write(batch: DataFrame, batch_id: int):
+        if keys and batch_id and batch_id % EPOCHS_PER_TABLE == 0:
+            earlier = _since_whole_table(batch.sparkSession.read.parquet(out_dir).where(F.col("epoch") < batch_id))
+            batch = _newest_rows(earlier.unionByName(batch.withColumn("epoch", F.lit(batch_id))), keys)
         batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={batch_id}")
     return write
 
 
+def _since_whole_table(rows: DataFrame) -> DataFrame:
+    """The epochs from the last whole table on; older folders are not read."""
+    newest = rows.agg(F.max("epoch")).first()[0] or 0
+    return rows.where(F.col("epoch") >= newest - newest % EPOCHS_PER_TABLE)
+
+
+def _newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    newest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
+    return rows.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn", "epoch")
+
+
 def latest_epoch(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows of the newest epoch folder (complete-mode outputs)."""
     rows = spark.read.parquet(out_dir)
-    newest = rows.groupBy().agg(F.max("epoch").alias("epoch"))
-    return rows.join(newest, "epoch").drop("epoch")
+    return rows.where(F.col("epoch") == rows.agg(F.max("epoch")).first()[0]).drop("epoch")
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """Per key, the row of the newest epoch that emitted it (update-mode
     outputs)."""
-    rows = spark.read.parquet(out_dir)
-    newest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return rows.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn", "epoch")
+    return _newest_rows(_since_whole_table(spark.read.parquet(out_dir)), keys)
 
 
 def state_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -124,7 +143,7 @@ def user_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
     kept = typed.where(F.col("receipt_purchase_date") > lookback_cutoff(months, as_of))
     totals = kept.groupBy("user_id").agg(F.sum("receipt_total").alias("purchase"))
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(_epoch_writer(out_dir))
+        .foreachBatch(_epoch_writer(out_dir, ["user_id"]))
     return _await([_start(writer, trigger)], trigger)
 
 
@@ -141,7 +160,7 @@ def dedup_receipts_stream(spark: SparkSession, landing_dir: str, out_dir: str, c
     firsts = clean.groupBy("receipt_id").agg(
         F.min(F.struct("file_name", "line_no", "receipt_total", "modify_date")).alias("_line")).select("receipt_id", "_line.*")
     writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(_epoch_writer(out_dir))
+        .foreachBatch(_epoch_writer(out_dir, ["receipt_id"]))
     return _await([_start(writer, trigger)], trigger)
 
 
@@ -182,7 +201,7 @@ def category_discount_parts_stream(spark: SparkSession, receipt_landing: str, it
         F.sum("d").alias("d"), F.sum("p").alias("p"), F.sum("r").alias("r"), F.count(F.lit(1)).alias("n")
     )
     writer = parts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(_epoch_writer(out_dir))
+        .foreachBatch(_epoch_writer(out_dir, ["id", "category"]))
     return _await([_start(writer, trigger)], trigger)
 
 
@@ -212,7 +231,7 @@ def hourly_scans_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
     counts = typed.where(F.col("scan_date").isNotNull()).groupBy(F.window("scan_date", "1 hour").alias("_hour")).agg(
         F.count(F.lit(1)).alias("n_scans")).select(F.col("_hour.start").alias("hour"), "n_scans")
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(_epoch_writer(out_dir))
+        .foreachBatch(_epoch_writer(out_dir, ["hour"]))
     return _await([_start(writer, trigger)], trigger)
 
 
