@@ -67,6 +67,22 @@ def test_near_duplicates_link_what_all_pairs_link(docs, pairs):
     assert rows_of(found) == plain.near_duplicate_rows(pairs)
 
 
+def test_near_duplicates_within_a_template_are_all_found(spark):
+    # 1,000 forms have 180 of 210 words in common, so they are 0.74 alike; 100
+    # of them are 0.82 like the form before, with 10 more words in common.
+    form = sentence(5, 180).split(" ")
+    texts = []
+    for i in range(1000):
+        own = sentence(10_000 + i, 30, 10**9).split(" ")
+        if i % 10 == 1:
+            own = texts[-1][1].split(" ")[90:100] + own[10:]
+        texts.append((i, " ".join(form[:90] + own + form[90:])))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), shingle_words=2)
+    expected = plain.near_duplicate_rows(texts)
+    assert len({r[2] for r in expected}) == 900
+    assert rows_of(found) == expected
+
+
 def test_near_duplicates_of_odd_rows(spark, nothing):
     assert near_duplicates.near_duplicates(nothing).collect() == []
     rows = [(None, "same words in both"), (4, "same words in both"), (4, "same words in both"), (2, None)]

@@ -3,13 +3,16 @@
 A document's set holds its word shingles.  Documents with equal sets are one
 node.  Each of several trees sorts the nodes by its own sequence of minhashes,
 so that similar sets tend to share a long beginning.  Neighbours in this order
-with a common beginning are candidates: where many nodes are alike, only those
-with longer common beginnings are near, so the depth of the match adapts to
-each region by itself.
+with a common beginning are candidates.
 
 Candidates are confirmed on the full sets.  First each node is compared with
 its most similar candidate; then all pairs are compared that do not yet belong
 to one component.  Pairs within a component need no comparison.
+
+Where many texts share a template, more nodes have a common beginning than are
+neighbours.  Such a crowd can hold links that no tree shows.  If its nodes are
+not all in one component by then, these links are found by a prefix filter:
+two sets can only be similar enough if they share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ TREES = 12
 DEPTH = 8
 LEAST_DEPTH = 3
 NEIGHBOURS = 6
+# Shingles are counted in so many buckets to tell rare ones from common ones.
+BUCKETS = 1 << 18
 HASHES = TREES * DEPTH
 # Estimated similarities are up to four standard errors below the true one.
 ESTIMATE_SLACK = 4 * (0.16 / HASHES) ** 0.5
@@ -79,8 +84,9 @@ def _describe(texts: pa.Array, size: int) -> list[pa.Array]:
 
 def _neighbours(least: float):
     """A function over nodes sorted by tree and minhashes that returns the
-    candidate pairs, and the first and last nodes of each partition, whose
-    neighbours may be in another one."""
+    candidate pairs, the nodes whose common beginning reaches beyond their
+    neighbours (without ``short``), and the first and last nodes of each
+    partition, whose neighbours may be in another one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: pa.Table | None = None
@@ -89,16 +95,24 @@ def _neighbours(least: float):
                 continue
             new = pa.Table.from_batches([batch])
             if before is None:
-                yield from edge(new.slice(0, NEIGHBOURS))
+                yield from edge(new.slice(0, NEIGHBOURS + 1))
             both = new if before is None else pa.concat_tables([before, new]).combine_chunks()
             old = len(both) - len(new)
             tree, node = both.column("tree").to_numpy(), both.column("node").to_numpy()
             order = np.frombuffer(b"".join(both.column("order").to_pylist()), ">u2").reshape(len(both), DEPTH)
             short = np.frombuffer(b"".join(both.column("short").to_pylist()), np.uint8).reshape(len(both), HASHES)
-            for apart in range(1, min(NEIGHBOURS, len(both) - 1) + 1):
+            for apart in range(1, min(NEIGHBOURS + 1, len(both) - 1) + 1):
                 left = np.arange(max(0, old - apart), len(both) - apart)
                 left = left[(order[left, :LEAST_DEPTH] == order[left + apart, :LEAST_DEPTH]).all(axis=1)]
                 left = left[(tree[left] == tree[left + apart]) & (node[left] != node[left + apart])]
+                if apart > NEIGHBOURS:
+                    crowd = np.union1d(left, left + apart)
+                    common = [row.tobytes() for row in order[crowd, :LEAST_DEPTH]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(node[crowd]), pa.nulls(len(crowd), pa.int64()), pa.nulls(len(crowd), pa.float64()),
+                         pa.array(tree[crowd]), pa.array(common, pa.binary()), pa.nulls(len(crowd), pa.binary())],
+                        ["src", "dst", "alike", "tree", "order", "short"])
+                    continue
                 alike = (short[left] == short[left + apart]).mean(axis=1)
                 left, alike = left[alike >= least], alike[alike >= least]
                 ends = np.stack([node[left], node[left + apart]])
@@ -106,7 +120,7 @@ def _neighbours(least: float):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ends.min(axis=0)), pa.array(ends.max(axis=0)), pa.array(alike), pa.nulls(len(left), pa.int32()), none, none],
                     ["src", "dst", "alike", "tree", "order", "short"])
-            before = both.slice(max(0, len(both) - NEIGHBOURS))
+            before = both.slice(max(0, len(both) - NEIGHBOURS - 1))
         if before is not None:
             yield from edge(before)
 
@@ -120,9 +134,10 @@ def _neighbours(least: float):
     return run
 
 
-def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
+def candidate_pairs(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """``(src, dst, alike)`` with ``src < dst``: neighbours in any tree, and
-    the estimate of their similarity."""
+    the estimate of their similarity; and ``(tree, order, node)``: nodes that
+    share the beginning ``order`` with more nodes than their neighbours."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,10 +157,78 @@ def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
     found = stored(forest.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
                    .mapInArrow(find, schema), "forest-neighbours")
     # A few nodes from the ends of each partition, to be compared across them.
-    ends = found.where("dst is null").select("tree", "order", F.col("src").alias("node"), "short").distinct()
+    ends = found.where("short is not null").select("tree", "order", F.col("src").alias("node"), "short").distinct()
     across = ends.repartition(1).sortWithinPartitions("tree", "order", "node").mapInArrow(find, schema)
-    pairs = found.unionByName(across).where("dst is not null")
-    return pairs.groupBy("src", "dst").agg(F.max("alike").alias("alike"))
+    both = found.unionByName(stored(across, "forest-neighbours"))
+    pairs = both.where("dst is not null").groupBy("src", "dst").agg(F.max("alike").alias("alike"))
+    return pairs, both.where("dst is null and short is null").select("tree", "order", F.col("src").alias("node"))
+
+
+def divided_crowds(crowds: DataFrame, found: DataFrame) -> DataFrame:
+    """``(node, component, stray)``: the nodes of all crowds that hold several
+    components.  A node is a stray if it is outside the most frequent
+    component of one of its crowds: of two nodes of a crowd that are in
+    different components, one at least is a stray."""
+    members = stored(crowds.join(found.hint("merge"), "node", "left").select(
+        "tree", "order", "node", F.coalesce("component", "node").alias("component")), "crowds")
+    divided = members.groupBy("tree", "order").agg(
+        F.mode("component").alias("most"), F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
+    return members.join(divided.hint("merge"), ["tree", "order"]).groupBy("node", "component").agg(
+        F.bool_or(F.col("component") != F.col("most")).alias("stray"))
+
+
+def crowded_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(src, dst)``: all pairs of the rows ``(node, component, stray, text)``
+    that can share ``percent`` percent of their union, are in different
+    components and have a stray.
+
+    The shingles of each set are put in one order, rare ones first.  Of two
+    similar sets, the beginnings that remain without the least possible
+    overlap have a shingle in common.  This holds for any order, so counts of
+    buckets will do.  The smaller set needs the shorter beginning.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for some in pieces(batch, 0):
+                found, _ = shingle_sets(some.column(0), size)
+                total += np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(BUCKETS, np.int64)
+    common[counted.column("bucket").to_numpy()] = counted.column("n").to_numpy()
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in pieces(batch, 3):
+                found, first = shingle_sets(some.column(3), size)
+                owner = np.repeat(np.arange(len(some)), np.diff(first))
+                found = found[np.lexsort((found, common[(found % np.uint64(BUCKETS)).astype(np.int64)], owner))]
+                place, n = np.arange(len(found)) - first[owner], np.diff(first)[owner]
+                kept = place <= n - -(-percent * n // 100)
+                found, owner, place, n = found[kept], owner[kept], place[kept], n[kept]
+                short = place <= n - -(-2 * percent * n // (100 + percent))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), *[some.column(i).take(pa.array(owner)) for i in range(3)],
+                     pa.array(n), pa.array(place), pa.array(short)],
+                    ["shingle", "node", "component", "stray", "n", "place", "short"])
+
+    begun = stored(texts.select("node", "component", "stray", "text").mapInArrow(
+        begin, "shingle long, node long, component long, stray boolean, n long, place long, short boolean"), "rare-shingles")
+
+    def meet(small: DataFrame, large: DataFrame) -> DataFrame:
+        a, b = small.where("short").alias("a"), large.alias("b")
+        # At their first common shingle, this many can still be shared.
+        left = "least(a.n - a.place, b.n - b.place)"
+        return a.join(b.hint("merge"), F.expr(
+            f"a.shingle = b.shingle and a.component != b.component and (a.n < b.n or a.n = b.n and a.node < b.node)"
+            f" and {100 + percent} * {left} >= {percent} * (a.n + b.n)")).select(
+            F.expr("least(a.node, b.node)").alias("src"), F.expr("greatest(a.node, b.node)").alias("dst"))
+
+    return meet(begun.where("stray"), begun).union(meet(begun.where("not stray"), begun.where("stray"))).distinct()
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -214,8 +297,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     classes = stored(usable.groupBy("set_a", "set_b").agg(F.min("node").alias("first")), "equal-sets")
     firsts = classes.select(F.col("first").alias("node")).distinct()
     nodes = stored(usable.select("node", "signature").join(firsts.hint("merge"), "node").dropDuplicates(["node"]), "distinct-sets")
-    pairs = stored(candidate_pairs(nodes, percent / 100), "candidates")
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    pairs, crowds = candidate_pairs(nodes, percent / 100)
+    pairs = stored(pairs, "candidates")
+    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).union(crowds.select("node")).distinct()
     texts = stored(ids.where("text is not null").join(wanted.hint("merge"), "node"), "candidate-texts")
 
     either = pairs.union(pairs.select("dst", "src", "alike")).toDF("src", "dst", "alike")
@@ -231,7 +315,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     apart = pairs.join(left, "src", "left").join(right, "dst", "left").where(
         F.coalesce("_a", "src") != F.coalesce("_b", "dst")).select("src", "dst")
     more = stored(confirm(apart.join(chosen, ["src", "dst"], "left_anti"), texts, shingle_words, percent), "links")
-    found = components(links.union(more))
+    links = links.union(more)
+    found = components(links)
+    divided = stored(divided_crowds(crowds, found), "divided-crowds")
+    if not divided.isEmpty():
+        texts = stored(texts.join(divided.hint("merge"), "node"), "crowded-texts")
+        apart = stored(crowded_pairs(texts, shingle_words, percent), "crowded-pairs")
+        more = stored(confirm(apart, texts, shingle_words, percent), "links")
+        found = components(links.union(more))
 
     named = stored(classes.join(found.withColumnRenamed("node", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("_component")), "components")
