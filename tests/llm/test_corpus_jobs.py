@@ -272,6 +272,22 @@ def test_page_text_is_the_article_alone(spark):
     assert (found[90], found[91], found[92], found[93]) == ("No address", "", "", "deep")
 
 
+def text_of(html, template=()):
+    return pages.main_text(pages.parse(html), set(template))
+
+
+def test_page_text_survives_marked_wrappers_and_titles_as_ids():
+    article = '<article><h2 id="related-work">Related work</h2><section id="search-methods"><p>We searched</p></section></article>'
+    for wrapper in ('div class="has-sidebar"', 'div class="no-sidebar"', 'div class="sidebar-page"', "form"):
+        name = wrapper.split()[0]
+        assert text_of(f"<body><{wrapper}><nav>Menu</nav>{article}</{name}></body>") == "Related work\nWe searched", wrapper
+        if "page" not in wrapper:
+            assert text_of(f"<body><{wrapper}><nav>Menu</nav><p>Plain text of a page</p></{name}></body>") == "Plain text of a page"
+    teaser = '<div class="related-posts"><article>Another story</article></div>'
+    assert text_of(f"<p>The text of this page is longer</p>{teaser}") == "The text of this page is longer"
+    assert text_of('<article><p>Story</p><div class="share-buttons">Share</div></article>') == "Story"
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     kept = docs

@@ -36,7 +36,10 @@ textarea""".split())
 MARKS = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice pagination
 popup promo promotion related search share sharing sidebar social sponsored subscribe""".split())
+# Names that begin so tell how a page is laid out: "has-sidebar" is no sidebar.
+LAYOUT = ("has", "no", "with", "without")
 MAIN = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold running text.
 PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 # An element is a host's template on this share of its pages, and so many.
@@ -46,13 +49,29 @@ TEMPLATE_PAGES = 4
 
 class Element:
     """An element with its texts and elements in order, whether its name or
-    class rules it out, whether it is in an article, and the hash of its
+    class rules it out, whether it is in a main element, and the hash of its
     contents."""
 
-    __slots__ = ("name", "skip", "article", "parts", "digest")
+    __slots__ = ("name", "skip", "main", "parts", "digest")
 
-    def __init__(self, name: str, skip: bool, article: bool):
-        self.name, self.skip, self.article, self.parts, self.digest = name, skip, article, [], 0
+    def __init__(self, name: str, skip: bool, main: bool):
+        self.name, self.skip, self.main, self.parts, self.digest = name, skip, main, [], 0
+
+
+def _marked(name: str, attributes: list[tuple[str, str | None]], main: bool) -> bool:
+    """Whether class, role or id mark an element.  Headings, and sections of a
+    main element, have ids made from their titles, which mark nothing; other
+    ids in a main element count as a whole."""
+    for key, value in attributes:
+        if key not in ("class", "id", "role") or not value:
+            continue
+        if key == "id" and (name in HEADINGS or main and name == "section"):
+            continue
+        for word in value.lower().split():
+            parts = [word] if key == "id" and main else re.split("[_-]+", word)
+            if parts[0] not in LAYOUT and not MARKS.isdisjoint(parts):
+                return True
+    return False
 
 
 class _Reader(HTMLParser):
@@ -68,9 +87,8 @@ class _Reader(HTMLParser):
         if name == "header":
             skip = not any(e.name in MAIN for e in self.open)
         if attributes and name not in MAIN and name not in ("html", "body"):
-            marks = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v)
-            skip = skip or not MARKS.isdisjoint(re.split(r"[\s_-]+", marks.lower()))
-        element = Element(name, skip, name == "article" or self.open[-1].article)
+            skip = skip or _marked(name, attributes, self.open[-1].main)
+        element = Element(name, skip, name in MAIN or self.open[-1].main)
         self.open[-1].parts.append(element)
         if name not in EMPTY:
             self.open.append(element)
@@ -93,6 +111,7 @@ def parse(html: str | None) -> Element:
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
+    _keep_wrappers(reader.root)
     _digest(reader.root)
     return reader.root
 
@@ -105,6 +124,33 @@ def _below(root: Element) -> list[Element]:
     return found
 
 
+def _keep_wrappers(root: Element) -> None:
+    """Rule out no element around the main one: around ``main``, or, on pages
+    with no main element elsewhere, a form or an element around an article
+    that has most of the page's text."""
+    free, todo = False, [root]
+    while todo and not free:
+        element = todo.pop()
+        free = element.name in MAIN
+        todo.extend(p for p in element.parts if isinstance(p, Element) and not p.skip)
+    below = _below(root)
+    if not any(e.skip and e.parts for e in below):
+        return
+    sizes: dict[int, int] = {}
+    holds: dict[int, set[str]] = {}
+    for element in reversed(below):
+        inside = [p for p in element.parts if isinstance(p, Element)]
+        unseen = element.name in ("head", "noscript", "script", "style", "template")
+        sizes[id(element)] = 0 if unseen else sum(sizes[id(p)] for p in inside) + sum(
+            len("".join(p.split())) for p in element.parts if isinstance(p, str))
+        holds[id(element)] = set() if unseen else set().union(*(holds[id(p)] for p in inside), {element.name} & MAIN)
+    for element in below:
+        if element.skip and element.name not in MAIN:
+            most = 2 * sizes[id(element)] > sizes[id(root)]
+            if "main" in holds[id(element)] or not free and most and (element.name == "form" or holds[id(element)]):
+                element.skip = False
+
+
 def _digest(root: Element) -> None:
     """Hash each element with its contents, from the innermost outwards."""
     for element in reversed(_below(root)):
@@ -129,7 +175,7 @@ def main_text(root: Element, template: set[int]) -> str:
     ``template``."""
 
     def kept(element: Element) -> bool:
-        return not element.skip and (element.article and element.name in PROSE or element.digest not in template)
+        return not element.skip and (element.main and element.name in PROSE or element.digest not in template)
 
     tops, todo = [], [root]
     while todo:
