@@ -288,6 +288,16 @@ def test_page_text_survives_marked_wrappers_and_titles_as_ids():
     assert text_of('<article><p>Story</p><div class="share-buttons">Share</div></article>') == "Story"
 
 
+def test_page_text_keeps_recurring_items_and_drops_templates_of_a_section(spark):
+    rows = []
+    for i in range(40):
+        part, advert = ("food", "<div><p>Buy our pans</p></div>") if i < 8 else (f"part{i % 4}", "")
+        rows.append((i, f"https://shop.example/{part}/{i}", f"<main><h2>Ingredients</h2>{advert}<ul><li>Salt</li><li>Item {i}</li></ul>"
+                     f"<table><tr><th>Price</th></tr><tr><td>{i}</td></tr></table></main>"))
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["main_text"] for r in found} == {i: f"Ingredients\nSalt\nItem {i}\nPrice\n{i}" for i in range(40)}
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     kept = docs

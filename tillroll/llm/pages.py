@@ -1,14 +1,15 @@
 """The main text of web pages, without what a site repeats on its pages.
 
 Every element of a page is hashed with all it contains.  Spark counts on how
-many pages of a host each hash occurs; elements found on a large share of a
-host's pages are its template and are deleted wherever they occur.  Elements
+many pages of a host, and of each section of it, each hash occurs; elements
+found on a large share of these pages are template and are deleted there.  Elements
 whose name or class says that they are menus, notices, adverts or the like go
 too, since a host with few pages shows no template.  Of what is left, the
 ``article`` or ``main`` element is taken if there is one, else the body.
 
-Copies of a page under other addresses count as one page, and paragraphs of
-an ``article`` are never template: passages that many articles quote are text.
+Copies of a page under other addresses count as one page.  Headings, list items
+and table cells are template only with a larger element that holds them, and
+so are paragraphs of the main element: what many articles say is text.
 """
 
 from __future__ import annotations
@@ -40,9 +41,11 @@ popup promo promotion related search share sharing sidebar social sponsored subs
 LAYOUT = ("has", "no", "with", "without")
 MAIN = {"article", "main"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-# Elements that hold running text.
-PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-# An element is a host's template on this share of its pages, and so many.
+# Parts of a text that recur in other texts, and elements of running text.
+ITEMS = HEADINGS | set("dd dt figcaption li summary tbody td tfoot th thead tr".split())
+PROSE = set("blockquote p pre".split())
+# An element is template on this share of a host's or section's pages, and so
+# many.
 TEMPLATE_SHARE = 0.3
 TEMPLATE_PAGES = 4
 
@@ -175,7 +178,8 @@ def main_text(root: Element, template: set[int]) -> str:
     ``template``."""
 
     def kept(element: Element) -> bool:
-        return not element.skip and (element.main and element.name in PROSE or element.digest not in template)
+        text = element.name in ITEMS or element.main and element.name in PROSE
+        return not element.skip and (text or element.digest not in template)
 
     tops, todo = [], [root]
     while todo:
@@ -217,9 +221,12 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ke
     page has none or is null.  Pages without a host have no template."""
     ship_package(pages.sparkSession)
     keep = [c for c in (pages.columns if keep is None else keep) if c != "main_text"]
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
+    address = F.coalesce(F.col(url), F.lit(""))
+    host = F.lower(F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
+    # A section is the first folder of the path, if there is one.
+    section = F.concat(host, F.lit("/"), F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+/([^/?#]+)/", 1))
     packed = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep], F.lit(True).alias("_present")).alias("_row"),
-                          host.alias("_host"), F.col(html).alias("_html"))
+                          section.alias("_section"), F.col(html).alias("_html"))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,19 +234,25 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ke
                 roots = [parse(h) for h in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([page_digest(r) for r in roots], pa.int64()),
-                     pa.array([subtree_digests(r) for r in roots], pa.list_(pa.int64()))], ["_host", "page", "digests"])
-
-    named = packed.where(F.col("_host") != "").select("_host", "_html")
-    distinct = stored(named.mapInArrow(digests, "_host string, page long, digests array<long>").groupBy("_host", "page").agg(
-        F.min("digests").alias("digests")), "distinct-pages")
-    counted = distinct.select("_host", F.explode("digests").alias("digest"))
-    counted = counted.groupBy("_host", "digest").count().where(F.col("count") >= TEMPLATE_PAGES)
-    hosts = distinct.groupBy("_host").agg(F.count(F.lit(1)).alias("pages"))
+                     pa.array([subtree_digests(r) for r in roots], pa.list_(pa.int64()))], ["_section", "page", "digests"])
+
+    named = packed.where(~F.col("_section").startswith("/")).select("_section", "_html")
+    # Each page counts for its section and for its host.
+    both = F.explode(F.array("_section", F.substring_index("_section", "/", 1))).alias("_scope")
+    distinct = stored(named.mapInArrow(digests, "_section string, page long, digests array<long>").select(
+        both, "page", "digests").groupBy("_scope", "page").agg(F.min("digests").alias("digests")), "distinct-pages")
+    counted = distinct.select("_scope", F.explode("digests").alias("digest"))
+    counted = counted.groupBy("_scope", "digest").count().where(F.col("count") >= TEMPLATE_PAGES)
+    scopes = distinct.groupBy("_scope").agg(F.count(F.lit(1)).alias("pages"))
     # A page has so many elements, so few of them can be on a large share of
     # all pages: the list of a host is short however many pages it has.
-    templates = stored(
-        counted.join(hosts, "_host").where(F.col("count") >= F.col("pages") * TEMPLATE_SHARE)
-        .groupBy("_host").agg(F.collect_list("digest").alias("_template")), "page-templates")
+    lists = stored(
+        counted.join(scopes, "_scope").where(F.col("count") >= F.col("pages") * TEMPLATE_SHARE)
+        .groupBy("_scope").agg(F.collect_list("digest").alias("_list")), "page-templates")
+    sections = distinct.where(F.col("_scope").contains("/")).select(
+        F.col("_scope").alias("_section"), F.explode(F.array("_scope", F.substring_index("_scope", "/", 1))).alias("_scope")).distinct()
+    templates = stored(sections.join(lists, "_scope").groupBy("_section").agg(
+        F.array_distinct(F.flatten(F.collect_list("_list"))).alias("_template")), "section-templates")
 
     schema = T.StructType([packed.schema["_row"], T.StructField("main_text", T.StringType())])
 
@@ -250,5 +263,5 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ke
                          zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.string())], ["_row", "main_text"])
 
-    joined = packed.join(templates, "_host", "left").select("_row", "_html", "_template")
+    joined = packed.join(templates, "_section", "left").select("_row", "_html", "_template")
     return joined.mapInArrow(texts, schema).select(*[F.col(f"_row.`{c}`") for c in keep], "main_text")
