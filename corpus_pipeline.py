@@ -35,12 +35,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates,
-    and all documents without an id."""
-    groups = near_duplicates(docs)
-    repeated = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "repeated-documents")
+    """One document of each group of near-duplicates: the one with the
+    smallest id, and one row of it if several share the id.  Documents without
+    an id are known by their text, and stay if no document with an id is like
+    them.  Those without id and text all stay."""
+    # Above all usual ids, so that documents with an id come first.
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    key = F.coalesce(F.col("doc_id").cast("long"), F.when(F.col("text").isNotNull(), by_text))
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"), key.alias("_id"), F.col("text"))
+    groups = near_duplicates(named, key="_id")
+    repeated = stored(groups.where(F.col("_id") != F.col("component_id")).select("_id").distinct(), "repeated-documents")
     # The list grows with the documents, so it is not broadcast.
-    return docs.join(repeated.hint("merge"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = named.select("_document", "_id").join(repeated.hint("merge"), "_id", "left_anti")
+    nameless = F.when(F.col("_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_nameless", nameless).dropDuplicates(["_id", "_nameless"]).select("_document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -309,6 +309,16 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, small_dir):
     assert written.count() == kept.count()
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    first, second, third = (sentence(i, 60) for i in (21, 22, 23))
+    rows = [(1, first), (2, first), (3, second), (None, second), (None, third), (None, third), (None, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows * 2], DOCUMENT)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
+    assert found == sorted([(1, first), (3, second), (None, third), (None, None), (None, None), (5, None)], key=str)
+
+
 def test_pipeline_of_odd_tables(spark, odd_dir, scratch):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for name in ("labels", "benchmark"):
