@@ -7,6 +7,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 
@@ -132,3 +133,68 @@ def mix_targets(sizes, weights=(5, 2, 1), total=1.5, most=2.0):
         if not above:
             return target
         capped |= above
+
+
+def filter_audit_rows(docs, labels):
+    """``(part, order, step, kept, removed, redundant, only this filter, good
+    lost, toxic lost, removed in all orders)``: each order applied to each
+    document in turn.  ``docs`` are ``(id, text, part)``, ``labels`` map ids to
+    ``(quality, toxic)``."""
+    fails = []
+    for key, text, part in docs:
+        text = text or ""
+        words = WORD.findall(text)
+        failed = {letter for letter, fail in [
+            ("A", len(words) < 200), ("B", 100 * len(set(words)) < 50 * len(words)),
+            ("C", 100 * len(re.findall("[A-Z]", text)) > 3 * len(text)), ("D", re.search("[#$%&*|]", text)),
+            ("E", any(k is not None and key is not None and k < key and (t or "") == text for k, t, _ in docs))] if fail}
+        fails.append((part or "", failed, *labels.get(key, (None, None))))
+    out, total = [], Counter()
+    for order in map("".join, permutations("ABCDE")):
+        for part in {f[0] for f in fails}:
+            left = [f for f in fails if f[0] == part]
+            everything = left
+            for step, letter in enumerate(order, 1):
+                gone = [f for f in left if letter in f[1]]
+                left = [f for f in left if letter not in f[1]]
+                failing = [f for f in everything if letter in f[1]]
+                total[part, letter] += len(gone)
+                out.append((part, order, step, len(left), len(gone), len(failing) - len(gone), sum(f[1] == {letter} for f in failing),
+                            sum(f[2] == 1 for f in gone), sum(f[3] == 1 for f in gone)))
+    return {(*row, total[row[0], row[1][row[2] - 1]]) for row in out}
+
+
+def measure_row(text):
+    """``(words, their characters, symbols, lines that repeat an earlier one,
+    words in repeated windows of three)``."""
+    words = WORD.findall(text or "")
+    windows = Counter(zip(words, words[1:], words[2:]))
+    again = {i + j for i in range(len(words) - 2) if windows[tuple(words[i: i + 3])] > 1 for j in range(3)}
+    lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again))
+
+
+def vector_codes(vectors, parts=4, entries=256, rounds=4, scale=1024):
+    """``({id: (code, error)}, codebooks)``, every part compared with every
+    entry."""
+    usable = sorted((key, np.floor(np.array(v, float) * scale).astype(int).tolist()) for key, v in vectors
+                    if v is not None and None not in v and np.isfinite(np.array(v, float)).all())
+    width = len(usable[0][1]) // parts
+    cut = {key: [v[p * width: (p + 1) * width] for p in range(parts)] for key, v in usable}
+    books = [[v[p * width: (p + 1) * width] for _, v in usable[:entries]] for p in range(parts)]
+
+    def nearest(part, book):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), number) for number, entry in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            members = defaultdict(list)
+            for v in cut.values():
+                members[nearest(v[p], book)[1]].append(v[p])
+            for number, found in members.items():
+                book[number] = [sum(column) // len(found) for column in zip(*found)]
+    out = {}
+    for key, v in cut.items():
+        found = [nearest(part, book) for part, book in zip(v, books)]
+        out[key] = ("".join(f"{number:02x}" for _, number in found), sum(error for error, _ in found))
+    return out, books

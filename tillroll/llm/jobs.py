@@ -8,12 +8,15 @@ place of long texts and lists so that results can be compared.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, language, mixing, near_duplicates, pages, repeats, search, secrets, tokens, toxicity
+from tillroll.llm import (contamination, filter_audit, language, mixing, near_duplicates, pages, quality, repeats, search,
+                          secrets, tokens, toxicity, vector_codes)
 from tillroll.llm.language import in_fold
-from tillroll.llm.rows import release_shuffles
+from tillroll.llm.rows import release_shuffles, stored
 from tillroll.session import fresh_dir
 
 
@@ -105,3 +108,33 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages of 20 words that occur earlier."""
     found = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove in each of their 120 orders, by language."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def text_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents worth keeping: 50 words or more, at most half of them in
+    repeated windows, and more likely good than poor by the votes of all
+    rules."""
+    # The measures are small; the texts are read once.
+    measured = stored(quality.measure_texts(_table(spark, tables_dir, "documents"), keep=["doc_id"]), "text-measures")
+    model = quality.fit_rules(measured)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           failed.alias("base_failed"), (~failed & (quality.good_chance(model) >= 0.5)).alias("kept"))
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for each vector, with its error and that of all
+    vectors of its label."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = stored(vector_codes.encode_vectors(vectors, books, keep=["vec_id", "label"]), "vector-codes")
+    # Stored, so that the join is planned by the measured size.
+    totals = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
