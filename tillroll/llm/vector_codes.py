@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.rows import ship_package
 
+ROWS, STEP = 256, 16
+
 
 class Codebooks(NamedTuple):
     """``entries[part, entry, position]`` are components times ``scale``."""
@@ -40,8 +42,8 @@ def _integers(lists: pa.Array, parts: int, width: int, scale: int) -> np.ndarray
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     owner = np.repeat(np.arange(len(lists)), sizes)
     values = np.floor(scale * lists.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False))
-    # Within this limit no squared sum of a part exceeds 64 bits.
-    limit = (1 << 30) // width
+    # Within this limit squared distances are below 2**52.
+    limit = int(2**25 / width**0.5)
     table = np.zeros((len(lists), parts * width), np.int64)
     table[owner, np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = np.clip(values, -limit, limit)
     return table.reshape(len(lists), parts, width)
@@ -56,26 +58,35 @@ def nearest_entries(wanted: np.ndarray, book: np.ndarray) -> tuple[np.ndarray, n
     """``(entry, squared distance)`` of the entry of ``book`` nearest to each
     row of ``wanted``; ties go to the lower entry."""
     order = np.argsort(book.sum(axis=1), kind="stable")
-    by_sum, sums, width = book[order], book.sum(axis=1)[order], book.shape[1]
-    own = wanted.sum(axis=1)
-    right = np.searchsorted(sums, own)
-    entry = order[np.minimum(right, len(book) - 1)]
-    best = ((wanted - book[entry]) ** 2).sum(axis=1)
-    for place, step in ((right, 1), (right - 1, -1)):
-        rows = np.arange(len(wanted))
-        while True:
-            # The gap only grows outwards, so a row is done at the first place beyond its bound.
-            on = (place >= 0) & (place < len(book))
-            rows, place = rows[on], place[on]
-            on = (sums[place] - own[rows]) ** 2 <= width * best[rows]
-            rows, place = rows[on], place[on]
-            if not len(rows):
-                break
-            distance, number = ((wanted[rows] - by_sum[place]) ** 2).sum(axis=1), order[place]
-            better = (distance < best[rows]) | ((distance == best[rows]) & (number < entry[rows]))
-            best[rows[better]], entry[rows[better]] = distance[better], number[better]
-            place = place + step
-    return entry, best
+    sums, size, width = book.sum(axis=1)[order], len(book), book.shape[1]
+    # Floating point is exact here, as all numbers are whole and small enough.
+    by_sum, rows = book[order].astype(float), wanted.astype(float)
+    squares, own_squares, own = (by_sum ** 2).sum(axis=1), (rows ** 2).sum(axis=1), wanted.sum(axis=1)
+    # Distance times the number of entries, plus the entry: the least one is the nearest, ties settled.
+    best = np.full(len(wanted), np.iinfo(np.int64).max)
+
+    def look(at: np.ndarray, begin: int, end: int) -> None:
+        apart = own_squares[at, None] + squares[begin:end] - 2 * (rows[at] @ by_sum[begin:end].T)
+        best[at] = np.minimum(best[at], (apart.astype(np.int64) * size + order[begin:end]).min(axis=1))
+
+    def within_bound(at: np.ndarray, place: int) -> np.ndarray:
+        return at[(sums[place] - own[at]) ** 2 <= width * (best[at] // size)]
+
+    # Rows with sums near each other search together, a few entries at a time.
+    by_own = np.argsort(own, kind="stable")
+    for start in range(0, len(wanted), ROWS):
+        group = by_own[start: start + ROWS]
+        low = max(int(np.searchsorted(sums, own[group[0]])) - 1, 0)
+        high = min(int(np.searchsorted(sums, own[group[-1]])) + 1, size)
+        look(group, low, high)
+        left = right = group
+        while low > 0 and len(left := within_bound(left, low - 1)):
+            look(left, max(low - STEP, 0), low)
+            low = max(low - STEP, 0)
+        while high < size and len(right := within_bound(right, high)):
+            look(right, high, min(high + STEP, size))
+            high = min(high + STEP, size)
+    return best % size, best // size
 
 
 def _entry_sums(rows: DataFrame, books: Codebooks) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +121,8 @@ def fit_codebooks(vectors: DataFrame, parts: int = 4, entries: int = 256, rounds
     vector), fewer than ``entries`` if there are fewer vectors.  Each round
     replaces an entry by the mean of the parts nearest to it, rounded down;
     unused entries stay.  Shorter vectors count as ending in zeros, as do all
-    if their length is no multiple of ``parts``.
+    if their length is no multiple of ``parts``.  Components beyond plus and
+    minus 2**25 / sqrt(length of a part), after scaling, count as that.
     """
     if entries > 256:
         raise ValueError("a code has one byte for each part, so a codebook holds at most 256 entries")
