@@ -75,7 +75,8 @@ FROM (
   SELECT *, row_number() OVER (
            PARTITION BY receipt_id
            ORDER BY modify_date DESC NULLS LAST, source DESC, file_name DESC NULLS LAST, line_no DESC NULLS LAST,
-                    scan_date DESC NULLS LAST, receipt_total DESC NULLS LAST) AS rn
+                    scan_date DESC NULLS LAST, receipt_total DESC NULLS LAST,
+                    {", ".join(f"{c} DESC NULLS LAST" for c in RECEIPT_COLUMNS)}) AS rn
   FROM (SELECT {_RECEIPTS}, 0 AS source, NULL AS file_name, NULL AS line_no FROM receipts
         UNION ALL
         SELECT {_RECEIPTS}, 1, file_name, line_no FROM ({LOADED_RECEIPT_LINES_SQL}))

@@ -16,19 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import ITEM_FIELDS, RECEIPT_FIELDS
+from tillroll.sources.complete import complete_folders
 from tillroll.sources.uploads import scan_items_by_position, scan_receipts_by_position
 
 
 def _committed(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The batches that Spark has marked as complete, or None without any.
-
-    Spark moves the files of a batch into place one by one and writes the
-    marker last, so a batch without it may lack files and is not read.
-    """
-    root = spark._jvm.org.apache.hadoop.fs.Path(table_root)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    markers = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(root, "batch=*/_SUCCESS"))
-    batches = [marker.getPath().getParent().toString() for marker in markers or []]
+    """The batches that Spark has marked as complete, or None without any."""
+    batches = complete_folders(spark, f"{table_root.rstrip('/')}/batch=*")
     return spark.read.option("basePath", table_root).parquet(*batches) if batches else None
 
 
