@@ -1,6 +1,9 @@
 """Typing of raw CSV upload lines, checked line by line against a plain
 Python statement of the rules, plus a hand-made upload with known results."""
 
+import csv
+import os
+
 import pytest
 
 from tests import brute
@@ -207,3 +210,32 @@ def test_csv_files_with_quoted_line_breaks(spark, scratch):
     rows = read_receipts_csv(spark, f"{scratch}/multi.csv", multiline=True)
     assert rows.count() == 9
     assert rows.where("receipt_id = 'r1'").first().store_name == "Acme,\nInc."
+
+
+def test_reports_read_each_file_by_its_own_header(spark, scratch):
+    from tillroll.plans.run_report import run_report
+
+    def turned(text):
+        rows = [next(csv.reader([line])) for line in text.split("\n")]
+        width = len(rows[0])
+        return "\n".join(",".join(f'"{c.replace(chr(34), chr(34) * 2)}"' if c else "" for c in (row + [""] * width)[:width][::-1]) for row in rows)
+
+    for folder, text in (("receipts", RECEIPTS_CSV), ("items", ITEMS_CSV)):
+        header, *lines = text.split("\n")
+        os.mkdir(f"{scratch}/{folder}")
+        for name, part in (("a", lines[::2]), ("b", lines[1::2])):
+            with open(f"{scratch}/{folder}/{name}.csv", "w") as file:
+                file.write(turned("\n".join([header, *part])) if name == "b" else "\n".join([header.title(), *part]))
+    receipts, items = (scan(_upload(spark, "u.csv", text)) for scan, text in
+                       ((scan_receipts_by_position, RECEIPTS_CSV), (scan_items_by_position, ITEMS_CSV)))
+    expected = [R.state_totals(receipts, 1, AS_OF), R.category_discounts(items, receipts, 1, AS_OF), R.user_totals(receipts, 1, AS_OF)]
+    for report, rows in enumerate(expected):
+        path = run_report(spark, report, 1, "json", f"{scratch}/receipts", f"{scratch}/items", f"{scratch}/out", as_of=AS_OF)
+        assert_rows_match(spark.read.schema(rows.schema).json(path).collect(), rows.collect())
+
+    with open(f"{scratch}/receipts/c.csv", "w") as file:
+        file.write("receipt_id,user_id,receipt_purchase_date\nr1,u1,2021-06-20 10:00:00.000\n")
+    before = os.listdir(f"{scratch}/out")
+    with pytest.raises(ValueError, match="c.csv has no column receipt_total"):
+        run_report(spark, 2, 1, "json", f"{scratch}/receipts", None, f"{scratch}/out", as_of=AS_OF)
+    assert os.listdir(f"{scratch}/out") == before

@@ -125,14 +125,17 @@ def user_totals_from_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports 0, 1 and 2 written as JSON lines and read back in file order:
     ``(report, position, key, value)``."""
+    return all_reports(spark, receipt_lines_of(spark, tables_dir), item_lines_of(spark, tables_dir), "json")
+
+
+def all_reports(spark: SparkSession, receipt_lines: DataFrame | str, item_lines: DataFrame | str, fmt: str) -> DataFrame:
+    """The three reports with the standard settings, over upload tables or
+    paths of CSV files, written as ``fmt`` and read back in file order."""
     out = fresh_dir(spark, "reports")
-    receipt_lines = receipt_lines_of(spark, tables_dir)
-    item_lines = item_lines_of(spark, tables_dir)
     parts = []
     for report in (0, 1, 2):
-        path = RR.run_report(spark, report, LOOKBACK_MONTHS, "json", receipt_lines, item_lines, out,
-                             as_of=REPORT_AS_OF)
-        rows = RR.read_written_report(spark, report, path, "json")
+        path = RR.run_report(spark, report, LOOKBACK_MONTHS, fmt, receipt_lines, item_lines, out, as_of=REPORT_AS_OF)
+        rows = RR.read_written_report(spark, report, path, fmt)
         parts.append(rows.select(F.lit(report).alias("report"), "position", "key", "value"))
     return reduce(DataFrame.unionByName, parts).orderBy("report", "position")
 

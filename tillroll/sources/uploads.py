@@ -152,6 +152,12 @@ def loadable_lines(scanned: DataFrame, fields) -> DataFrame:
     return scanned.where(F.size("bad_cells") == 0).select("file_name", "line_no", *names)
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``(file_name, header)``: the column names of each file in lower case."""
+    names = F.transform(split_csv_cells(strip_line_end("line")), lambda c: F.lower(c))
+    return lines.where(F.col("line_no") == 1).select("file_name", names.alias("header"))
+
+
 def scan_receipts_by_header(lines: DataFrame, names=None) -> DataFrame:
     """Read receipt uploads as text columns named by each file's header.
 
@@ -161,11 +167,7 @@ def scan_receipts_by_header(lines: DataFrame, names=None) -> DataFrame:
     Cells stay text exactly as written; missing cells are NULL.
     """
     names = list(names or [name for name, _ in RECEIPT_FIELDS])
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.transform(split_csv_cells(strip_line_end("line")), lambda c: F.lower(c)).alias("header"),
-    )
-    positions = headers.select(
+    positions = file_headers(lines).select(
         "file_name", *[F.array_position("header", F.lit(n)).alias(f"pos_{n}") for n in names]
     )
     parsed = data_lines(lines).select("file_name", "line_no", raw_csv_cells("text").alias("cells"))
@@ -179,6 +181,23 @@ def scan_receipts_by_header(lines: DataFrame, names=None) -> DataFrame:
     )
 
 
+def scan_typed_by_header(lines: DataFrame, fields, needed: list[str]) -> DataFrame:
+    """Type upload lines into the columns ``fields``, each found by its name
+    in the file's own header.
+
+    Cells that fail their type, missing cells and columns that a file lacks
+    are NULL, and cells beyond the header are dropped.  A file without one of
+    the ``needed`` columns would silently change the results, so it raises
+    ``ValueError``.
+    """
+    lacking = F.explode(F.array_except(F.array(*[F.lit(n) for n in needed]), "header"))
+    first = file_headers(lines).select("file_name", lacking.alias("column")).orderBy("file_name", "column").first()
+    if first:
+        raise ValueError(f"{first['file_name']} has no column {first['column']}")
+    named = scan_receipts_by_header(lines, [name for name, _ in fields])
+    return named.select("file_name", "line_no", *[typed_cell(F.col(name), dtype)[0].cast(dtype).alias(name) for name, dtype in fields])
+
+
 def _typed_lines_statement(table: str, fields) -> str:
     """A DuckDB statement of the positional typing rules over an upload
     table registered under ``table``: one row per data line with the typed
