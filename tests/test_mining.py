@@ -46,16 +46,25 @@ def test_quantiles_within_rank_bound(spark, medium_dir):
             assert below <= (q + 0.01) * len(xs) and below + equal >= (q - 0.01) * len(xs)
 
 
-def test_top_barcodes_bounds(spark, medium_dir):
-    items = read_table(spark, medium_dir, "receipt_items")
-    counts = Counter(b for (b,) in items.select("barcode").collect() if b is not None)
-    n = sum(counts.values())
+def _assert_top_barcodes_within_bounds(items):
+    rows = [b for (b,) in items.select("barcode").collect()]
+    counts, n = Counter(b for b in rows if b is not None), len(rows)
     got = {r.barcode: r.approx_rows for r in approx.approx_top_barcodes(items).collect()}
-    for b, c in counts.items():
-        if c >= 0.01 * n:
-            assert b in got
-    for b, c in got.items():
-        assert abs(c - counts[b]) <= 0.001 * n and counts[b] >= 0.005 * n
+    assert {b for b, c in counts.items() if c >= 0.01 * n} <= set(got)
+    assert all(abs(c - counts[b]) <= 0.001 * n and counts[b] >= 0.005 * n for b, c in got.items())
+    return got
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_top_barcodes_bounds(spark, request, which):
+    assert _assert_top_barcodes_within_bounds(read_table(spark, request.getfixturevalue(which), "receipt_items"))
+
+
+def test_top_barcodes_when_many_are_frequent_or_missing(spark):
+    # Thirty barcodes on 1.5% of the rows each, half of the rows without one, and many rare ones.
+    rows = [(f"top{i // 20 % 30}" if i % 20 < 9 else None if i % 20 < 19 else f"rare{i}",) for i in range(60_000)]
+    assert len(_assert_top_barcodes_within_bounds(spark.createDataFrame(rows, "barcode string").repartition(7))) == 30
+    assert approx.approx_top_barcodes(spark.createDataFrame([], "barcode string")).collect() == []
 
 
 def _baskets(spark, tables_dir):

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.conftest import assert_rows_match, duck_rows
-from tillroll.operators import products, recommend, visits
+from tillroll.operators import periods, products, recommend, visits
 from tillroll.plans import products as jobs
 from tillroll.sources.tables import read_table
 
@@ -110,3 +110,29 @@ def test_category_orders_match_a_search_user_by_user(spark, odd_dir):
     assert {tuple(r.categories): r.n_users for r in found} == expected
     assert all(r.length == len(r.categories) and abs(r.support - r.n_users / len(days)) < 1e-12 for r in found)
     assert visits.usual_category_order(tables[0].limit(0), tables[1]).collect() == []
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_estimates_of_every_span_are_within_bounds(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    rows = [(str(r.d)[:7], r.user_id, r.receipt_total) for r in read_table(spark, tables_dir, "receipts").selectExpr(
+        "receipt_purchase_date d", "user_id", "receipt_total").collect()
+        if r.d and "2019" <= str(r.d) < "2021-07" and r.user_id is not None and r.receipt_total is not None and r.receipt_total == r.receipt_total]
+    found = jobs.estimates_for_any_period_job(spark, tables_dir).collect()
+    assert len({(r.first_month, r.last_month) for r in found}) == len(found) == 465
+    errors = []
+    for r in found:
+        inside = [row for row in rows if str(r.first_month)[:7] <= row[0] <= str(r.last_month)[:7]]
+        users, totals = len({row[1] for row in inside}), [row[2] for row in inside]
+        assert r.n_receipts == len(inside) and abs(r.approx_users - users) <= max(2, 0.1 * users)
+        errors.append(abs(r.approx_users - users) / max(users, 1))
+        for q, value in ((0.5, r.p50), (0.9, r.p90)):
+            below, equal = sum(t < value for t in totals), totals.count(value)
+            assert equal and below <= (q + 0.02) * len(totals) and below + equal >= (q - 0.02) * len(totals)
+    assert sum(errors) / len(errors) <= 0.05
+
+
+def test_estimates_without_receipts(spark):
+    none = spark.createDataFrame([], "user_id string, receipt_purchase_date timestamp_ntz, receipt_total double")
+    found = periods.estimates_for_spans(periods.daily_summaries(none)).collect()
+    assert len(found) == 465 and {tuple(r)[2:] for r in found} == {(0, 0, None, None)}

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tillroll.operators.forecast import state_spend_forecast
-from tillroll.operators.segments import receipt_anomaly_scores, user_spend_segments
+from tillroll.operators.reviews import receipt_risks, review_outcomes
+from tillroll.operators.segments import user_spend_segments
 from tillroll.operators.stores import store_name_matches
 from tillroll.sources.tables import read_table
 
@@ -45,15 +48,28 @@ def test_segments_cover_every_user_once(spark, medium_dir):
     assert {r.segment for r in got} <= set(range(4))
 
 
-def test_anomalies_flag_impossible_receipts(spark, medium_dir):
-    receipts = read_table(spark, medium_dir, "receipts")
-    items = read_table(spark, medium_dir, "receipt_items")
-    scores = receipt_anomaly_scores(receipts, items)
-    ids = receipts.where("receipt_id is not null").select("receipt_id").distinct().count()
-    assert scores.count() == ids
-    absurd = scores.where("receipt_total = 99999.99").collect()
-    typical = scores.where("receipt_total between 10 and 50").agg({"score": "avg"}).first()[0]
-    assert absurd and min(r.score for r in absurd) > typical
+def test_segments_with_more_categories_than_columns_allow(spark):
+    receipts = spark.createDataFrame([(str(i), f"u{i % 50}", 10.0) for i in range(12_000)], "receipt_id string, user_id string, receipt_total double")
+    items = spark.createDataFrame([(str(i), f"category {i}", 1.0 + i % 7) for i in range(12_000)],
+                                  "rewards_receipt_id string, category string, item_price double")
+    assert user_spend_segments(receipts, items, k=3).count() == 50
+
+
+def test_risks_find_bad_receipts_that_were_not_learnt_from(spark, medium_dir):
+    receipts, items, reviews = (read_table(spark, medium_dir, name) for name in ("receipts", "receipt_items", "receipt_reviews"))
+    held_out = F.pmod(F.xxhash64("receipt_id"), F.lit(3)) == 0
+    risks = receipt_risks(receipts, items, reviews.where(~held_out))
+    assert risks.count() == receipts.where("receipt_id is not null").select("receipt_id").distinct().count()
+    found = risks.join(review_outcomes(reviews.where(held_out)), "receipt_id").orderBy(F.desc("score")).select("bad").collect()
+    bad = int(sum(r.bad for r in found))
+    # Among as many receipts as are bad, one in 25 would be by chance.
+    assert bad > 15 and sum(r.bad for r in found[:bad]) >= 0.35 * bad
+
+
+def test_risks_without_bad_reviews(spark, odd_dir):
+    receipts, items, reviews = (read_table(spark, odd_dir, name) for name in ("receipts", "receipt_items", "receipt_reviews"))
+    for none in (reviews.limit(0), reviews.where("outcome = 'ok'")):
+        assert {r.score for r in receipt_risks(receipts, items, none).select("score").distinct().collect()} == {0.0}
 
 
 def test_chain_totals_add_up_their_spellings(spark, medium_dir):

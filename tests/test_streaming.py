@@ -133,3 +133,27 @@ def test_readers_need_no_folder_older_than_the_last_whole_table(spark, scratch,
         assert sorted(map(tuple, found.collect()), key=str) == sorted(expected.items(), key=str)
     kept = spark.read.parquet(f"{scratch}/out").where("epoch >= 6")
     assert {r["key"] for r in kept.collect()} == set(expected)
+
+
+def test_readers_skip_a_half_written_epoch(spark, scratch, odd_dir):
+    lines = read_table(spark, odd_dir, "receipt_lines")
+    _land(lines, _files(lines)[0], f"{scratch}/landing")
+    S.state_totals_stream(spark, f"{scratch}/landing", f"{scratch}/states", f"{scratch}/ck1", 200, AS_OF)
+    S.user_totals_stream(spark, f"{scratch}/landing", f"{scratch}/users", f"{scratch}/ck2", 200, AS_OF)
+    for out, read in (("states", lambda path: S.latest_epoch(spark, path)), ("users", lambda path: S.latest_per_key(spark, path, ["user_id"]))):
+        before = read(f"{scratch}/{out}").collect()
+        # Some files of the next epoch are in place, but not its completion marker.
+        read(f"{scratch}/{out}").limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/{out}/epoch=1")
+        assert before and sorted(map(str, read(f"{scratch}/{out}").collect())) == sorted(map(str, before))
+
+
+def test_no_receipt_is_passed_on_twice(spark, scratch, odd_dir):
+    lines = read_table(spark, odd_dir, "receipt_lines")
+    for name in _files(lines)[:4]:
+        _land(lines, name, f"{scratch}/landing")
+        # The same upload again, under a later name.
+        _land(lines.withColumn("file_name", F.concat("file_name", F.lit("-again"))), f"{name}-again", f"{scratch}/landing")
+        S.dedup_receipts_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+    written = spark.read.parquet(f"{scratch}/out")
+    assert 0 < written.count() == written.select("receipt_id").distinct().count()
+    assert written.where("file_name like '%-again'").isEmpty()

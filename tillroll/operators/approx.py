@@ -7,7 +7,7 @@ so each query is one aggregation with map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import lookback_cutoff
@@ -61,22 +61,17 @@ def sampled_state_totals(receipts: DataFrame, months: int = 20, as_of=None, frac
     )
 
 
-def approx_top_barcodes(items: DataFrame, k: int = 20, report_share: float = 0.0075) -> DataFrame:
-    """The most frequent barcodes: every barcode on at least ``report_share``
-    of the rows with a barcode, up to ``k``, with its row count.
+def approx_top_barcodes(items: DataFrame, report_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """``(barcode, approx_rows)``: all barcodes on at least ``report_share``
+    of the rows, those without a barcode included.
 
-    The count per barcode is one aggregation whose state is one row per
-    product per task, combined before the shuffle; the product catalogue
-    does not grow with the number of receipts, so memory stays bounded and
-    the counts are exact (well inside any approximation bound).
+    One pass keeps the ``tracked`` most frequent barcodes of each task in a
+    mergeable sketch, however many barcodes there are.  Its counts are off by
+    at most 3.5 / ``tracked`` of the rows.
     """
-    counts = items.where(F.col("barcode").isNotNull()).groupBy("barcode").agg(F.count(F.lit(1)).alias("approx_rows"))
-    # One row per product: a small table, summed in one window.
-    total = F.sum("approx_rows").over(Window.partitionBy(F.lit(0)))
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("approx_rows") >= F.lit(report_share) * F.col("_n"))
-        .orderBy(F.col("approx_rows").desc(), F.col("barcode").asc())
-        .limit(int(k))
-        .select("barcode", "approx_rows")
-    )
+    # No more barcodes than this can have the share.
+    most = int(1 / report_share) + 1
+    found = items.agg(F.count(F.lit(1)).alias("_n"), F.expr(
+        f"approx_top_k(barcode, {most}, {int(tracked)}) FILTER (WHERE barcode IS NOT NULL)").alias("_top"))
+    return found.select("_n", F.inline("_top")).where(F.col("count") >= report_share * F.col("_n")).select(
+        F.col("item").alias("barcode"), F.col("count").alias("approx_rows")).orderBy(F.desc("approx_rows"), "barcode")

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, baskets, classify, clusters, forecast, merge, segments, stores
+from tillroll.operators import approx, baskets, classify, clusters, forecast, merge, reviews, segments, stores
 from tillroll.plans.reports import items_of, receipts_of
 from tillroll.plans.settings import LOOKBACK_MONTHS, REPORT_AS_OF
 from tillroll.plans.uploads import item_lines_of, receipt_lines_of
 from tillroll.schemas import ITEM_FIELDS, RECEIPT_FIELDS
 from tillroll.session import fresh_dir
+from tillroll.sources.tables import read_table
 from tillroll.sources.uploads import loadable_lines, scan_items_by_position, scan_receipts_by_position
 
 
@@ -100,5 +101,6 @@ def user_spend_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def receipt_anomaly_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Anomaly scores of current receipt records."""
-    return segments.receipt_anomaly_scores(receipts_of(spark, tables_dir), items_of(spark, tables_dir))
+    """How likely a review would find each receipt misread or fraudulent,
+    learnt from all reviews."""
+    return reviews.receipt_risks(receipts_of(spark, tables_dir), items_of(spark, tables_dir), read_table(spark, tables_dir, "receipt_reviews"))

@@ -1,10 +1,10 @@
-"""Jobs about products and about how users buy them."""
+"""Jobs about products, how users buy them, and receipts over any period."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import products, recommend, visits
+from tillroll.operators import periods, products, recommend, visits
 from tillroll.plans.reports import items_of, receipts_of
 from tillroll.session import saved
 
@@ -42,3 +42,9 @@ def days_to_next_purchase_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def usual_category_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders in which at least a fifth of the users buy categories."""
     return visits.usual_category_order(items_of(spark, tables_dir), receipts_of(spark, tables_dir))
+
+
+def estimates_for_any_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users and typical totals of every span of months, from
+    daily summaries written once."""
+    return periods.estimates_for_spans(saved(periods.daily_summaries(receipts_of(spark, tables_dir)), "daily-summaries"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import as_timestamp, lookback_cutoff
 from tillroll.operators import reports as R
 from tillroll.schemas import RECEIPT_FIELDS, UPLOAD_LINES_SCHEMA
+from tillroll.sources.complete import complete_folders
 from tillroll.sources.uploads import scan_items_by_position, scan_receipts_by_position
 
 
@@ -85,16 +86,29 @@ def _epoch_writer(out_dir: str, keys: list[str] | None = None):
     outputs) the rows of earlier epochs join it where a whole table is due."""
     def write(batch: DataFrame, batch_id: int):
         if keys and batch_id and batch_id % EPOCHS_PER_TABLE == 0:
-            earlier = _since_whole_table(batch.sparkSession.read.parquet(out_dir).where(F.col("epoch") < batch_id))
+            earlier = _since_whole_table(batch.sparkSession, out_dir, batch_id)
             batch = _newest_rows(earlier.unionByName(batch.withColumn("epoch", F.lit(batch_id))), keys)
         batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={batch_id}")
     return write
 
 
-def _since_whole_table(rows: DataFrame) -> DataFrame:
+def _complete_epochs(spark: SparkSession, out_dir: str, before: int | None = None) -> dict[int, str]:
+    """The folder of each epoch that was written in full, oldest first."""
+    folders = {int(path.rsplit("=", 1)[1]): path for path in complete_folders(spark, f"{out_dir.rstrip('/')}/epoch=*")}
+    return {epoch: folders[epoch] for epoch in sorted(folders) if before is None or epoch < before}
+
+
+def _read_epochs(spark: SparkSession, out_dir: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        raise ValueError(f"no epoch of {out_dir} has been written in full yet")
+    return spark.read.option("basePath", out_dir).parquet(*folders)
+
+
+def _since_whole_table(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
     """The epochs from the last whole table on; older folders are not read."""
-    newest = rows.agg(F.max("epoch")).first()[0] or 0
-    return rows.where(F.col("epoch") >= newest - newest % EPOCHS_PER_TABLE)
+    epochs = _complete_epochs(spark, out_dir, before)
+    newest = max(epochs, default=0)
+    return _read_epochs(spark, out_dir, [path for epoch, path in epochs.items() if epoch >= newest - newest % EPOCHS_PER_TABLE])
 
 
 def _newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -103,15 +117,14 @@ def _newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def latest_epoch(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows of the newest epoch folder (complete-mode outputs)."""
-    rows = spark.read.parquet(out_dir)
-    return rows.where(F.col("epoch") == rows.agg(F.max("epoch")).first()[0]).drop("epoch")
+    """The rows of the newest complete epoch (complete-mode outputs)."""
+    return _read_epochs(spark, out_dir, list(_complete_epochs(spark, out_dir).values())[-1:]).drop("epoch")
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """Per key, the row of the newest epoch that emitted it (update-mode
     outputs)."""
-    return _newest_rows(_since_whole_table(spark.read.parquet(out_dir)), keys)
+    return _newest_rows(_since_whole_table(spark, out_dir), keys)
 
 
 def state_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -149,24 +162,31 @@ def user_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
 def dedup_receipts_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                           trigger: str = "once"):
-    """The first clean line of each receipt id, by file name and line number;
-    later resends and corrections change nothing.
+    """Pass on the first clean line of each receipt id, by file name and line
+    number, once and for all: later resends and corrections change nothing.
 
-    The checkpointed state holds one line for each id.  Each micro-batch emits
-    the ids it has lines of; :func:`first_sightings` reads the result.
+    The ids passed on so far are those in the complete epochs before, which a
+    restart finds as they were; only their id column is read.
     """
     typed = scan_receipts_by_position(upload_stream(spark, landing_dir))
-    clean = typed.where((F.size("bad_cells") == 0) & F.col("receipt_id").isNotNull())
-    firsts = clean.groupBy("receipt_id").agg(
-        F.min(F.struct("file_name", "line_no", "receipt_total", "modify_date")).alias("_line")).select("receipt_id", "_line.*")
-    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(_epoch_writer(out_dir, ["receipt_id"]))
+    clean = typed.where((F.size("bad_cells") == 0) & F.col("receipt_id").isNotNull()).select(
+        "receipt_id", F.struct("file_name", "line_no", "receipt_total", "modify_date").alias("_line"))
+
+    def pass_on(batch: DataFrame, batch_id: int):
+        firsts = batch.groupBy("receipt_id").agg(F.min("_line").alias("_line")).select("receipt_id", "_line.*")
+        earlier = _complete_epochs(batch.sparkSession, out_dir, before=batch_id)
+        if earlier:
+            seen = _read_epochs(batch.sparkSession, out_dir, list(earlier.values())).select("receipt_id")
+            firsts = firsts.join(seen, "receipt_id", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{out_dir}/epoch={batch_id}")
+
+    writer = clean.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(pass_on)
     return _await([_start(writer, trigger)], trigger)
 
 
 def first_sightings(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(receipt_id, file_name, line_no, receipt_total, modify_date)``."""
-    return latest_per_key(spark, out_dir, ["receipt_id"])
+    return _read_epochs(spark, out_dir, list(_complete_epochs(spark, out_dir).values())).drop("epoch")
 
 
 def category_discount_parts_stream(spark: SparkSession, receipt_landing: str, item_landing: str, out_dir: str,
