@@ -9,21 +9,19 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import ITEM_COLUMNS, RECEIPT_COLUMNS
 from tillroll.sources.uploads import LOADED_ITEM_LINES_SQL, LOADED_RECEIPT_LINES_SQL
 
 
-def upsert_receipts(receipts: DataFrame, uploaded: DataFrame) -> DataFrame:
-    """One record per receipt id across the table and the uploaded lines.
-
-    The winner has the greatest ``modify_date`` (NULL oldest); then an
+def _ranked_records(receipts: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """``receipt_id``, ``modify_date`` and ``ranked``, by which records of a
+    receipt compare: the greatest ``modify_date`` (NULL oldest); then an
     uploaded line beats a table row; then the later file, the greater line
-    number, the greater ``scan_date`` and ``receipt_total`` (NULLs lowest).
-    ``uploaded`` holds clean typed lines with ``file_name`` and ``line_no``.
-    """
+    number, the greater ``scan_date`` and ``receipt_total`` (NULLs lowest),
+    and the greater value in the first column that differs."""
     stored = receipts.select(
         *RECEIPT_COLUMNS, F.lit(0).alias("_source"),
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"),
@@ -34,15 +32,30 @@ def upsert_receipts(receipts: DataFrame, uploaded: DataFrame) -> DataFrame:
         F.col("line_no").alias("k4"), F.col("scan_date").alias("k5"), F.col("receipt_total").alias("k6"),
         F.struct(*RECEIPT_COLUMNS).alias("row"),
     )
-    merged = (
-        stored.unionByName(fresh)
-        .where(F.col("receipt_id").isNotNull())
-        .groupBy("receipt_id")
-        .agg(F.max(ranked).alias("best"))
-    )
+    return stored.unionByName(fresh).where(F.col("receipt_id").isNotNull()).select("receipt_id", "modify_date", ranked.alias("ranked"))
+
+
+def upsert_receipts(receipts: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """The newest record of each receipt id across the table and the uploaded
+    lines.  ``uploaded`` holds clean typed lines with ``file_name`` and
+    ``line_no``."""
+    merged = _ranked_records(receipts, uploaded).groupBy("receipt_id").agg(F.max("ranked").alias("best"))
     return merged.select(*[F.col(f"best.row.{c}").alias(c) for c in RECEIPT_COLUMNS])
 
 
+def receipt_version_history(receipts: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Every version of each receipt: one record for each ``modify_date``, and
+    ``valid_until``, the time of the next version, NULL for the newest.
+
+    The version that held at a time is the one with ``modify_date`` up to it
+    and ``valid_until`` after it.  Records sent again add no versions, so the
+    history merged with the same uploads is the same history.
+    """
+    versions = _ranked_records(receipts, uploaded).groupBy("receipt_id", "modify_date").agg(F.max("ranked").alias("best"))
+    following = F.lead("modify_date").over(Window.partitionBy("receipt_id").orderBy(F.col("modify_date").asc_nulls_first()))
+    return versions.withColumn("valid_until", following).select(*[F.col(f"best.row.{c}").alias(c) for c in RECEIPT_COLUMNS], "valid_until")
+
+
 def upsert_receipt_items(items: DataFrame, uploaded: DataFrame) -> DataFrame:
     """Replace the items of every receipt id found in the uploads.
 
@@ -93,3 +106,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY rewards_receipt_id, item_index
                                    ORDER BY file_name DESC, line_no DESC) AS rn FROM uploaded)
 WHERE rn = 1
 """
+
+RECEIPT_VERSION_HISTORY_SQL = f"""
+SELECT {_RECEIPTS}, lead(modify_date) OVER (PARTITION BY receipt_id ORDER BY modify_date NULLS FIRST) AS valid_until
+FROM ({UPSERT_RECEIPTS_SQL.replace("PARTITION BY receipt_id", "PARTITION BY receipt_id, modify_date")})
+"""

@@ -10,7 +10,7 @@ from tillroll.plans.reports import items_of, receipts_of
 from tillroll.plans.settings import LOOKBACK_MONTHS, REPORT_AS_OF
 from tillroll.plans.uploads import item_lines_of, receipt_lines_of
 from tillroll.schemas import ITEM_FIELDS, RECEIPT_FIELDS
-from tillroll.session import fresh_dir
+from tillroll.session import fresh_dir, saved
 from tillroll.sources.tables import read_table
 from tillroll.sources.uploads import loadable_lines, scan_items_by_position, scan_receipts_by_position
 
@@ -70,6 +70,13 @@ def upsert_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def receipt_version_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each receipt with the time until which it held,
+    written as a table."""
+    uploaded = loadable_lines(scan_receipts_by_position(receipt_lines_of(spark, tables_dir)), RECEIPT_FIELDS)
+    return saved(merge.receipt_version_history(receipts_of(spark, tables_dir), uploaded), "receipt-history")
+
+
 def upsert_receipt_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The items table with re-uploaded receipts' items replaced, written as
     a new table version and read back."""

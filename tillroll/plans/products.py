@@ -1,10 +1,11 @@
-"""Jobs about products, how users buy them, and receipts over any period."""
+"""Jobs about products, how users buy them, receipts over any period and
+receipts for outsiders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import periods, products, recommend, visits
+from tillroll.operators import periods, privacy, products, recommend, visits
 from tillroll.plans.reports import items_of, receipts_of
 from tillroll.session import saved
 
@@ -48,3 +49,9 @@ def estimates_for_any_period_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Distinct users and typical totals of every span of months, from
     daily summaries written once."""
     return periods.estimates_for_spans(saved(periods.daily_summaries(receipts_of(spark, tables_dir)), "daily-summaries"))
+
+
+def publish_anonymous_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts with place and time as exact as ten users share, written as
+    a table for outsiders."""
+    return saved(privacy.anonymous_receipts(receipts_of(spark, tables_dir)), "anonymous-receipts")
