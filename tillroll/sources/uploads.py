@@ -45,6 +45,16 @@ def raw_csv_cells(text) -> Column:
     )
 
 
+def split_once(text) -> Column:
+    """A column ``cells`` with the raw cells of a line.
+
+    A plain column would be put in place of every mention of it once Spark
+    moves the filters of a query below it, and each line would be split dozens
+    of times.  Spark moves no filter below a generator.
+    """
+    return F.inline(F.array(F.struct(raw_csv_cells(text).alias("cells"))))
+
+
 def unquote_cell(cell: Column) -> Column:
     """The text of a raw cell: quotes around it go and ``""`` inside becomes
     ``"``; an empty cell is NULL."""
@@ -93,9 +103,7 @@ def typed_cell(raw: Column, dtype):
 
 def _scan_by_position(lines: DataFrame, fields, keep_text: bool) -> DataFrame:
     n = len(fields)
-    parsed = data_lines(lines).select(
-        "file_name", "line_no", "line", raw_csv_cells("text").alias("cells")
-    )
+    parsed = data_lines(lines).select("file_name", "line_no", "line", split_once("text"))
     typed, failures, kinds = [], [], []
     for i, (name, dtype) in enumerate(fields):
         value, failed = typed_cell(unquote_cell(F.get(F.col("cells"), i)), dtype)
@@ -170,7 +178,7 @@ def scan_receipts_by_header(lines: DataFrame, names=None) -> DataFrame:
     positions = file_headers(lines).select(
         "file_name", *[F.array_position("header", F.lit(n)).alias(f"pos_{n}") for n in names]
     )
-    parsed = data_lines(lines).select("file_name", "line_no", raw_csv_cells("text").alias("cells"))
+    parsed = data_lines(lines).select("file_name", "line_no", split_once("text"))
     # One header row per file: Spark broadcasts them if they turn out small,
     # and otherwise splits the partitions of files with many lines.
     joined = parsed.join(positions, "file_name", "inner")
