@@ -5,9 +5,10 @@ node.  Each of several trees sorts the nodes by its own sequence of minhashes,
 so that similar sets tend to share a long beginning.  Neighbours in this order
 with a common beginning are candidates.
 
-Candidates are confirmed on the full sets.  First each node is compared with
-its most similar candidate; then all pairs are compared that do not yet belong
-to one component.  Pairs within a component need no comparison.
+Candidates are confirmed on the full sets.  Pairs within one component need no
+comparison, so in each of a few rounds a node is compared only with its most
+similar candidate outside its component; this joins all but a few of the groups.
+Then all pairs are compared that are still in different components.
 
 Where many texts share a template, more nodes have a common beginning than are
 neighbours.  Such a crowd can hold links that no tree shows.  If its nodes are
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,8 @@ NEIGHBOURS = 6
 # Shingles are counted in so many buckets to tell rare ones from common ones.
 BUCKETS = 1 << 18
 HASHES = TREES * DEPTH
+# Rounds in which each node is compared with one other before all are.
+ROUNDS = 2
 # Estimated similarities are up to four standard errors below the true one.
 ESTIMATE_SLACK = 4 * (0.16 / HASHES) ** 0.5
 
@@ -178,9 +181,9 @@ def divided_crowds(crowds: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def crowded_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(src, dst)``: all pairs of the rows ``(node, component, stray, text)``
-    that can share ``percent`` percent of their union, are in different
-    components and have a stray.
+    """``(src, dst, a, b)``: all pairs of the rows ``(node, component, stray,
+    text)`` that can share ``percent`` percent of their union, are in different
+    components ``a`` and ``b`` and have a stray.
 
     The shingles of each set are put in one order, rare ones first.  Of two
     similar sets, the beginnings that remain without the least possible
@@ -226,14 +229,14 @@ def crowded_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
         return a.join(b.hint("merge"), F.expr(
             f"a.shingle = b.shingle and a.component != b.component and (a.n < b.n or a.n = b.n and a.node < b.node)"
             f" and {100 + percent} * {left} >= {percent} * (a.n + b.n)")).select(
-            F.expr("least(a.node, b.node)").alias("src"), F.expr("greatest(a.node, b.node)").alias("dst"))
+            F.col("a.node").alias("src"), F.col("b.node").alias("dst"), F.col("a.component").alias("a"), F.col("b.component").alias("b"))
 
     return meet(begun.where("stray"), begun).union(meet(begun.where("not stray"), begun.where("stray"))).distinct()
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs whose full sets share at least ``percent`` percent
-    of their union."""
+    """``(src, dst)``: the components of those pairs ``(src, dst, a, b)`` whose
+    full sets share at least ``percent`` percent of their union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,7 +257,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     # Pairs and texts both grow with the documents: neither is broadcast.
     left = texts.select(F.col("node").alias("src"), F.col("text").alias("left")).hint("merge")
     right = texts.select(F.col("node").alias("dst"), F.col("text").alias("right")).hint("merge")
-    joined = pairs.select("src", "dst").join(left, "src").join(right, "dst").select("src", "dst", "left", "right")
+    joined = pairs.select("src", "dst", "a", "b").join(left, "src").join(right, "dst").select("a", "b", "left", "right")
     return joined.mapInArrow(compare, "src long, dst long").distinct()
 
 
@@ -280,6 +283,35 @@ def components(links: DataFrame) -> DataFrame:
         labels = stored(lower.join(further, "component").select("node", F.col("further").alias("component")), "labels")
 
 
+def joined_components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, component)`` once ``links`` between components are followed."""
+    if links.isEmpty():
+        return members
+    found = components(links).select(F.col("node").alias("component"), F.col("component").alias("_joined"))
+    return stored(members.join(found.hint("merge"), "component", "left").select(
+        "node", F.coalesce("_joined", "component").alias("component")), "members")
+
+
+def linked_components(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(node, component)`` for the nodes of the candidate pairs ``(src, dst,
+    alike)``: all candidates in different components have been compared."""
+    members = stored(pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().select(
+        "node", F.col("node").alias("component")), "members")
+    for last in [False] * ROUNDS + [True]:
+        left, right = (members.select(F.col("node").alias(end), F.col("component").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
+        pairs = pairs.select("src", "dst", "alike").join(left.hint("merge"), "src").join(right.hint("merge"), "dst").where("a != b")
+        pairs = chosen = stored(pairs, "apart")
+        if not last:
+            # Among equally similar ones any will do; a hash keeps one node
+            # from becoming the partner of thousands.
+            either = pairs.withColumn("node", F.explode(F.array("src", "dst")))
+            best = F.max(F.struct("alike", F.xxhash64("src", "dst").alias("_any"), "src", "dst", "a", "b"))
+            chosen = stored(either.groupBy("node").agg(best.alias("best")).select("best.src", "best.dst", "best.a", "best.b").distinct(), "chosen")
+            pairs = pairs.join(chosen.select("src", "dst").hint("merge"), ["src", "dst"], "left_anti")
+        members = joined_components(members, stored(confirm(chosen, texts, size, percent), "links"))
+    return members
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``(key, n_shingles, component_id)``: a row for each document, with the
     smallest id of the documents that links connect it to, itself included.
@@ -302,27 +334,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).union(crowds.select("node")).distinct()
     texts = stored(ids.where("text is not null").join(wanted.hint("merge"), "node"), "candidate-texts")
 
-    either = pairs.union(pairs.select("dst", "src", "alike")).toDF("src", "dst", "alike")
-    # Among equally similar ones any will do; a hash keeps one node from
-    # becoming the partner of thousands.
-    nearest = Window.partitionBy("src").orderBy(F.desc("alike"), F.xxhash64("src", "dst"))
-    chosen = either.withColumn("_place", F.row_number().over(nearest)).where("_place = 1")
-    chosen = chosen.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-    links = stored(confirm(chosen, texts, shingle_words, percent), "links")
-    found = components(links)
-    left = found.select(F.col("node").alias("src"), F.col("component").alias("_a"))
-    right = found.select(F.col("node").alias("dst"), F.col("component").alias("_b"))
-    apart = pairs.join(left, "src", "left").join(right, "dst", "left").where(
-        F.coalesce("_a", "src") != F.coalesce("_b", "dst")).select("src", "dst")
-    more = stored(confirm(apart.join(chosen, ["src", "dst"], "left_anti"), texts, shingle_words, percent), "links")
-    links = links.union(more)
-    found = components(links)
+    found = linked_components(pairs, texts, shingle_words, percent)
     divided = stored(divided_crowds(crowds, found), "divided-crowds")
     if not divided.isEmpty():
         texts = stored(texts.join(divided.hint("merge"), "node"), "crowded-texts")
         apart = stored(crowded_pairs(texts, shingle_words, percent), "crowded-pairs")
-        more = stored(confirm(apart, texts, shingle_words, percent), "links")
-        found = components(links.union(more))
+        # Nodes of crowds that are in no candidate pair are components of their own.
+        everyone = stored(found.union(divided.select("node", "component").join(found.select("node").hint("merge"), "node", "left_anti")), "members")
+        found = joined_components(everyone, stored(confirm(apart, texts, shingle_words, percent), "links"))
 
     named = stored(classes.join(found.withColumnRenamed("node", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("_component")), "components")
