@@ -297,18 +297,19 @@ def linked_components(pairs: DataFrame, texts: DataFrame, size: int, percent: in
     alike)``: all candidates in different components have been compared."""
     members = stored(pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().select(
         "node", F.col("node").alias("component")), "members")
-    for last in [False] * ROUNDS + [True]:
+    # At first every node is a component of its own.
+    apart = pairs.select("src", "dst", "alike", F.col("src").alias("a"), F.col("dst").alias("b"))
+    for _ in range(ROUNDS):
+        # Among equally similar ones any will do; a hash keeps one node from
+        # becoming the partner of thousands.
+        either = apart.withColumn("node", F.explode(F.array("src", "dst")))
+        best = F.max(F.struct("alike", F.xxhash64("src", "dst").alias("_any"), "src", "dst", "a", "b"))
+        nearest = stored(either.groupBy("node").agg(best.alias("best")).select("best.src", "best.dst", "best.a", "best.b").distinct(), "nearest")
+        members = joined_components(members, stored(confirm(nearest, texts, size, percent), "links"))
         left, right = (members.select(F.col("node").alias(end), F.col("component").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
-        pairs = pairs.select("src", "dst", "alike").join(left.hint("merge"), "src").join(right.hint("merge"), "dst").where("a != b")
-        pairs = chosen = stored(pairs, "apart")
-        if not last:
-            # Among equally similar ones any will do; a hash keeps one node
-            # from becoming the partner of thousands.
-            either = pairs.withColumn("node", F.explode(F.array("src", "dst")))
-            best = F.max(F.struct("alike", F.xxhash64("src", "dst").alias("_any"), "src", "dst", "a", "b"))
-            chosen = stored(either.groupBy("node").agg(best.alias("best")).select("best.src", "best.dst", "best.a", "best.b").distinct(), "chosen")
-            pairs = pairs.join(chosen.select("src", "dst").hint("merge"), ["src", "dst"], "left_anti")
-        members = joined_components(members, stored(confirm(chosen, texts, size, percent), "links"))
+        untried = apart.select("src", "dst", "alike").join(nearest.select("src", "dst").hint("merge"), ["src", "dst"], "left_anti")
+        apart = stored(untried.join(left.hint("merge"), "src").join(right.hint("merge"), "dst").where("a != b"), "apart")
+    members = joined_components(members, stored(confirm(apart, texts, size, percent), "links"))
     return members
 
 
