@@ -288,6 +288,16 @@ def test_page_text_survives_marked_wrappers_and_titles_as_ids():
     assert text_of('<article><p>Story</p><div class="share-buttons">Share</div></article>') == "Story"
 
 
+def test_page_text_drops_comments_and_keeps_what_only_sounds_like_boilerplate():
+    comment = '<article class="comment"><p>First!</p></article>'
+    assert text_of(f"<article><p>Story</p>{comment}</article>") == "Story"
+    assert text_of(f"<article><p>Story</p></article>{comment}<article class='comment-body reply'>Me too</article>") == "Story"
+    assert text_of('<article><p class="search-note">Note</p><div class="social-history">History</div></article>') == "Note\nHistory"
+    assert text_of('<div class="share-page"><nav>Menu</nav><p>Plain text of a page</p></div>') == "Plain text of a page"
+    for name in ("ad", "ad-slot-3", "ad_300x250", "cookie-consent", "site-footer", "comments-section", "main-nav", "newsletter-signup"):
+        assert text_of(f'<p>The text of this page</p><div class="{name}">Other</div>') == "The text of this page", name
+
+
 def test_page_text_keeps_recurring_items_and_drops_templates_of_a_section(spark):
     rows = []
     for i in range(40):

@@ -33,12 +33,16 @@ BLOCKS = set("""address article aside blockquote body dd details div dl dt field
 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 BOILERPLATE = set("""aside button dialog footer form head iframe nav noscript script select style svg template
 textarea""".split())
-# Words of a class, id or role that mark such elements.
+# Words that mark such elements by their class, id or role.
 MARKS = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice pagination
 popup promo promotion related search share sharing sidebar social sponsored subscribe""".split())
-# Names that begin so tell how a page is laid out: "has-sidebar" is no sidebar.
-LAYOUT = ("has", "no", "with", "without")
+# Words that only say what kind of box a marked element is.  A name with any
+# other word is about something else: "social-history" may be a chapter, and
+# "share-page" or "has-sidebar" a whole page.
+BOXES = set("""area author bar block body bottom box button buttons container content entry footer form global group header
+icon icons inline inner item items js left link links list main meta module outer panel post posts primary reply right row
+secondary section signup site slot sticky text thread title top unit widget widgets wrap wrapper""".split())
 MAIN = {"article", "main"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Parts of a text that recur in other texts, and elements of running text.
@@ -71,8 +75,8 @@ def _marked(name: str, attributes: list[tuple[str, str | None]], main: bool) ->
         if key == "id" and (name in HEADINGS or main and name == "section"):
             continue
         for word in value.lower().split():
-            parts = [word] if key == "id" and main else re.split("[_-]+", word)
-            if parts[0] not in LAYOUT and not MARKS.isdisjoint(parts):
+            parts = {word} if key == "id" and main else set(re.split(r"[_-]+|\d+(?:x\d+)?", word)) - {""}
+            if not MARKS.isdisjoint(parts) and parts <= MARKS | BOXES:
                 return True
     return False
 
@@ -89,7 +93,8 @@ class _Reader(HTMLParser):
         skip = name in BOILERPLATE
         if name == "header":
             skip = not any(e.name in MAIN for e in self.open)
-        if attributes and name not in MAIN and name not in ("html", "body"):
+        # Reader comments and teasers of other pages can be articles too.
+        if attributes and name not in ("body", "html", "main"):
             skip = skip or _marked(name, attributes, self.open[-1].main)
         element = Element(name, skip, name in MAIN or self.open[-1].main)
         self.open[-1].parts.append(element)
@@ -170,7 +175,7 @@ def subtree_digests(root: Element) -> list[int]:
 
 def page_digest(root: Element) -> int:
     """The hash of the main element, or of the page if it has none."""
-    return next((e.digest for e in _below(root) if e.name in MAIN), root.digest)
+    return next((e.digest for e in _below(root) if e.name in MAIN and not e.skip), root.digest)
 
 
 def main_text(root: Element, template: set[int]) -> str:

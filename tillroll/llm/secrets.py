@@ -52,10 +52,15 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
         apart[np.arange(len(data)) + np.repeat(np.arange(len(texts)), np.diff(offsets))] = data
         begins = offsets[:-1] + np.arange(len(texts))
         found: list[list[dict]] = [[] for _ in range(len(texts))]
+        # Characters are counted on from the stretch before, not from the start of the text.
+        current, counted, before = -1, 0, 0
         for first, last in active_spans(shared.value, apart):
             row = int(np.searchsorted(begins, first, side="right")) - 1
             part = apart[first:last].tobytes()
-            before = int(np.count_nonzero((apart[begins[row]: first] & 0xC0) != 0x80))
+            if row != current:
+                current, counted, before = row, int(begins[row]), 0
+            before += int(np.count_nonzero((apart[counted:first] & 0xC0) != 0x80))
+            counted = first
             for order, (kind, rule, group, least) in enumerate(exact):
                 for match in rule.finditer(part):
                     if match.end(group) - match.start(group) >= least:
