@@ -6,14 +6,17 @@ so that similar sets tend to share a long beginning.  Neighbours in this order
 with a common beginning are candidates.
 
 Candidates are confirmed on the full sets.  Pairs within one component need no
-comparison, so in each of a few rounds a node is compared only with its most
-similar candidate outside its component; this joins all but a few of the groups.
-Then all pairs are compared that are still in different components.
+comparison, so in each of a few rounds a node meets only its most similar
+neighbour outside its component; this joins all but a few of the groups.  The
+trees are then sorted again, with only the nodes that still had such a
+neighbour.  The last time, all neighbours in different components are compared.
 
 Where many texts share a template, more nodes have a common beginning than are
 neighbours.  Such a crowd can hold links that no tree shows.  If its nodes are
-not all in one component by then, these links are found by a prefix filter:
-two sets can only be similar enough if they share one of their rarest shingles.
+not all in one component by then, each set is written as its difference from
+the shingles that most of the crowd has.  Sets with small differences are alike
+and need no search; any other link shares some of its differences, and is found
+by a prefix filter over these.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,11 +89,27 @@ def _describe(texts: pa.Array, size: int) -> list[pa.Array]:
     return [pa.array(np.diff(first)), *map(pa.array, ids), pa.array([row.tobytes() for row in hashes], pa.binary())]
 
 
-def _neighbours(least: float):
-    """A function over nodes sorted by tree and minhashes that returns the
-    candidate pairs, the nodes whose common beginning reaches beyond their
-    neighbours (without ``short``), and the first and last nodes of each
-    partition, whose neighbours may be in another one."""
+# Rows of three kinds: a pair, with the components ``a`` and ``b`` of its ends
+# (``dst`` is set); a member of a crowd (``order`` alone is set); and a node at
+# the end of a partition (``short`` is set, ``a`` is its component, ``b`` what it
+# was compared with).
+_FOUND = pa.schema([("node", pa.int64()), ("src", pa.int64()), ("dst", pa.int64()), ("a", pa.int64()), ("b", pa.int64()),
+                    ("alike", pa.float64()), ("tie", pa.int64()), ("tree", pa.int32()), ("order", pa.binary()), ("short", pa.binary())])
+_FOUND_TYPES = ("node long, src long, dst long, a long, b long, alike double, tie long, tree int, order binary, short binary")
+
+
+def _found(n: int, **columns) -> pa.RecordBatch:
+    """``n`` rows of ``_FOUND``; columns that are not given are null."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in _FOUND], schema=_FOUND)
+
+
+def _neighbours(least: float, every: bool):
+    """A function over nodes sorted by tree and minhashes that returns pairs
+    of neighbours in different components (all if ``every``, else the most
+    similar one of each node), the nodes whose common beginning reaches beyond
+    their neighbours, and the first and last nodes of each partition, whose
+    neighbours may be in another one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: pa.Table | None = None
@@ -98,137 +118,223 @@ def _neighbours(least: float):
                 continue
             new = pa.Table.from_batches([batch])
             if before is None:
-                yield from edge(new.slice(0, NEIGHBOURS + 1))
+                yield edge(new.slice(0, NEIGHBOURS + 1))
             both = new if before is None else pa.concat_tables([before, new]).combine_chunks()
             old = len(both) - len(new)
-            tree, node = both.column("tree").to_numpy(), both.column("node").to_numpy()
+            tree, node, component, tried = (both.column(c).to_numpy() for c in ("tree", "node", "component", "tried"))
             order = np.frombuffer(b"".join(both.column("order").to_pylist()), ">u2").reshape(len(both), DEPTH)
             short = np.frombuffer(b"".join(both.column("short").to_pylist()), np.uint8).reshape(len(both), HASHES)
+            met = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
             for apart in range(1, min(NEIGHBOURS + 1, len(both) - 1) + 1):
                 left = np.arange(max(0, old - apart), len(both) - apart)
                 left = left[(order[left, :LEAST_DEPTH] == order[left + apart, :LEAST_DEPTH]).all(axis=1)]
                 left = left[(tree[left] == tree[left + apart]) & (node[left] != node[left + apart])]
+                right = left + apart
                 if apart > NEIGHBOURS:
-                    crowd = np.union1d(left, left + apart)
-                    common = [row.tobytes() for row in order[crowd, :LEAST_DEPTH]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(node[crowd]), pa.nulls(len(crowd), pa.int64()), pa.nulls(len(crowd), pa.float64()),
-                         pa.array(tree[crowd]), pa.array(common, pa.binary()), pa.nulls(len(crowd), pa.binary())],
-                        ["src", "dst", "alike", "tree", "order", "short"])
+                    crowd = np.union1d(left, right)
+                    yield _found(len(crowd), node=node[crowd], tree=tree[crowd],
+                                 order=[row.tobytes() for row in order[crowd, :LEAST_DEPTH]])
                     continue
-                alike = (short[left] == short[left + apart]).mean(axis=1)
-                left, alike = left[alike >= least], alike[alike >= least]
-                ends = np.stack([node[left], node[left + apart]])
-                none = pa.nulls(len(left), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ends.min(axis=0)), pa.array(ends.max(axis=0)), pa.array(alike), pa.nulls(len(left), pa.int32()), none, none],
-                    ["src", "dst", "alike", "tree", "order", "short"])
+                open_ = (component[left] != component[right]) & (tried[left] != node[right]) & (tried[right] != node[left])
+                left, right = left[open_], right[open_]
+                alike = (short[left] == short[right]).mean(axis=1)
+                met.append((left[alike >= least], right[alike >= least], alike[alike >= least]))
+            left, right, alike = (np.concatenate(x) for x in zip(*met))
+            swap = node[left] > node[right]
+            left, right = np.where(swap, right, left), np.where(swap, left, right)
+            # Among equally similar pairs any will do; a hash keeps one node
+            # from becoming the partner of thousands.
+            tie = mixed(node[left].view(np.uint64) ^ mixed(node[right].view(np.uint64))).view(np.int64)
+            pair, owner = np.arange(len(left)), node[left]
+            if not every:
+                pair, owner = np.tile(pair, 2), np.concatenate([node[left], node[right]])
+                best = np.lexsort((tie[pair], alike[pair], owner))
+                best = best[np.append(owner[best][1:] != owner[best][:-1], True)[:len(best)]]
+                pair, owner = pair[best], owner[best]
+            left, right = left[pair], right[pair]
+            yield _found(len(pair), node=owner, src=node[left], dst=node[right], a=component[left], b=component[right],
+                         alike=alike[pair], tie=tie[pair])
             before = both.slice(max(0, len(both) - NEIGHBOURS - 1))
         if before is not None:
-            yield from edge(before)
+            yield edge(before)
 
-    def edge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    def edge(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("node").combine_chunks(), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.float64()),
-             *[rows.column(c).combine_chunks() for c in ("tree", "order", "short")]],
-            ["src", "dst", "alike", "tree", "order", "short"])
+        node, a, b, tree, order, short = (rows.column(c).combine_chunks() for c in ("node", "component", "tried", "tree", "order", "short"))
+        return _found(len(rows), node=node, a=a, b=b, tree=tree, order=order, short=short)
 
     return run
 
 
-def candidate_pairs(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """``(src, dst, alike)`` with ``src < dst``: neighbours in any tree, and
-    the estimate of their similarity; and ``(tree, order, node)``: nodes that
-    share the beginning ``order`` with more nodes than their neighbours."""
+def forest_neighbours(nodes: DataFrame, similarity: float, every: bool = False) -> DataFrame:
+    """Pairs and crowds, as ``_FOUND`` has them, of the rows ``(node,
+    component, tried, signature)``.  ``tried`` is a node that this one need not
+    meet again, or the node itself."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 some = batch.slice(at, 4096)
-                hashes = np.frombuffer(b"".join(some.column(1).to_pylist()), np.uint32).reshape(-1, HASHES)
+                hashes = np.frombuffer(b"".join(some.column(3).to_pylist()), np.uint32).reshape(-1, HASHES)
                 short = pa.array([row.tobytes() for row in (hashes & 0xFF).astype(np.uint8)], pa.binary())
                 for tree in range(TREES):
                     order = (hashes[:, tree * DEPTH: (tree + 1) * DEPTH] >> 8 & 0xFFFF).astype(">u2")
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(some), tree, np.int32)), pa.array([row.tobytes() for row in order], pa.binary()),
-                         some.column(0), short], ["tree", "order", "node", "short"])
+                         *[some.column(i) for i in range(3)], short], ["tree", "order", "node", "component", "tried", "short"])
 
-    schema = "src long, dst long, alike double, tree int, order binary, short binary"
-    find = _neighbours(similarity - ESTIMATE_SLACK)
-    forest = nodes.select("node", "signature").mapInArrow(plant, "tree int, order binary, node long, short binary")
+    find = _neighbours(similarity - ESTIMATE_SLACK, every)
+    forest = nodes.select("node", "component", "tried", "signature").mapInArrow(
+        plant, "tree int, order binary, node long, component long, tried long, short binary")
     found = stored(forest.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
-                   .mapInArrow(find, schema), "forest-neighbours")
+                   .mapInArrow(find, _FOUND_TYPES), "forest-neighbours")
     # A few nodes from the ends of each partition, to be compared across them.
-    ends = found.where("short is not null").select("tree", "order", F.col("src").alias("node"), "short").distinct()
-    across = ends.repartition(1).sortWithinPartitions("tree", "order", "node").mapInArrow(find, schema)
-    both = found.unionByName(stored(across, "forest-neighbours"))
-    pairs = both.where("dst is not null").groupBy("src", "dst").agg(F.max("alike").alias("alike"))
-    return pairs, both.where("dst is null and short is null").select("tree", "order", F.col("src").alias("node"))
+    ends = found.where("short is not null").select(
+        "tree", "order", "node", F.col("a").alias("component"), F.col("b").alias("tried"), "short").distinct()
+    across = ends.repartition(1).sortWithinPartitions("tree", "order", "node").mapInArrow(find, _FOUND_TYPES)
+    return found.unionByName(stored(across, "forest-neighbours")).where("short is null")
+
+
+def nearest_pairs(found: DataFrame) -> DataFrame:
+    """``(node, src, dst, a, b)``: the most similar pair of each node."""
+    best = F.max(F.struct("alike", "tie", "src", "dst", "a", "b")).alias("best")
+    return stored(found.where("dst is not null").groupBy("node").agg(best).select(
+        "node", "best.src", "best.dst", "best.a", "best.b"), "nearest")
 
 
 def divided_crowds(crowds: DataFrame, found: DataFrame) -> DataFrame:
-    """``(node, component, stray)``: the nodes of all crowds that hold several
-    components.  A node is a stray if it is outside the most frequent
-    component of one of its crowds: of two nodes of a crowd that are in
-    different components, one at least is a stray."""
+    """``(node, component, stray, heads)``: the nodes of all crowds that hold
+    several components, and the least node of each of their crowds.  A node is a
+    stray if it is outside the most frequent component of one of its crowds: of
+    two nodes of a crowd that are in different components, one at least is a
+    stray."""
     members = stored(crowds.join(found.hint("merge"), "node", "left").select(
         "tree", "order", "node", F.coalesce("component", "node").alias("component")), "crowds")
     divided = members.groupBy("tree", "order").agg(
-        F.mode("component").alias("most"), F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
+        F.mode("component").alias("most"), F.min("component").alias("_a"), F.max("component").alias("_b"),
+        F.min("node").alias("head")).where("_a < _b")
     return members.join(divided.hint("merge"), ["tree", "order"]).groupBy("node", "component").agg(
-        F.bool_or(F.col("component") != F.col("most")).alias("stray"))
+        F.bool_or(F.col("component") != F.col("most")).alias("stray"), F.collect_set("head").alias("heads"))
+
+
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each entry of a column of lists of numbers."""
+    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(column)), sizes), column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
 
 
-def crowded_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(src, dst, a, b)``: all pairs of the rows ``(node, component, stray,
-    text)`` that can share ``percent`` percent of their union, are in different
-    components ``a`` and ``b`` and have a stray.
+def crowd_differences(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(region, node, stray, room, weight, rest)`` for the rows ``(region,
+    node, stray, text)``.
 
-    The shingles of each set are put in one order, rare ones first.  Of two
-    similar sets, the beginnings that remain without the least possible
-    overlap have a shingle in common.  This holds for any order, so counts of
-    buckets will do.  The smaller set needs the shorter beginning.
+    The core of a region is what more than half of its sets hold; it is no
+    longer than two sets.  ``rest`` has the shingles that a set lacks of the
+    core or has besides it.  With 100 for each one lacked and ``percent`` for
+    each one more as ``weight``, two sets that share ``g`` entries of their
+    rests are similar if ``weight + weight <= room + (100 + percent) * g``.
     """
 
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in pieces(batch, 1):
+                found, first = shingle_sets(some.column(1), size)
+                owner = pa.array(np.repeat(np.arange(len(some)), np.diff(first)))
+                yield pa.RecordBatch.from_arrays([some.column(0).take(owner), pa.array(found.view(np.int64))], ["region", "shingle"])
+
+    held = texts.select("region", "text").mapInArrow(spread, "region long, shingle long").groupBy("region", "shingle").count()
+    regions = stored(texts.groupBy("region").agg(F.count(F.lit(1)).alias("nodes")), "regions")
+    cores = stored(held.join(regions, "region").where("2 * count > nodes").groupBy("region").agg(
+        F.collect_list("shingle").alias("core")), "cores")
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in pieces(batch, 3):
+                found, first = shingle_sets(some.column(3), size)
+                of_core, core = _lists(some.column(4))
+                owner = np.concatenate([np.repeat(np.arange(len(some)), np.diff(first)), of_core])
+                value, lacked = np.concatenate([found, core]), np.arange(len(owner)) >= len(found)
+                order = np.lexsort((value, owner))
+                owner, value, lacked = owner[order], value[order], lacked[order]
+                both = (value[1:] == value[:-1]) & (owner[1:] == owner[:-1])
+                alone = ~(np.append(both, False) | np.append(False, both)[:len(owner)])[:len(owner)]
+                owner, value, lacked = owner[alone], value[alone], lacked[alone]
+                weight = np.bincount(owner, np.where(lacked, 100, percent), len(some)).astype(np.int64)
+                room = (100 - percent) * np.bincount(of_core, minlength=len(some))
+                ends = np.searchsorted(owner, np.arange(len(some) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*[some.column(i) for i in range(3)], pa.array(room), pa.array(weight),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(value.view(np.int64)))],
+                    ["region", "node", "stray", "room", "weight", "rest"])
+
+    return stored(texts.join(cores, "region", "left").select("region", "node", "stray", "text", "core").mapInArrow(
+        differ, "region long, node long, stray boolean, room long, weight long, rest array<long>"), "crowd-differences")
+
+
+def central_links(sets: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The least weight of each region, and ``(src, dst)``: the components of
+    sets that are similar to the set with this weight whatever their rests are.
+    Any two sets of which this can be said are both linked with it."""
+    least = stored(sets.groupBy("region").agg(F.min(F.struct("weight", "node")).alias("least")).select(
+        "region", F.col("least.weight").alias("least"), F.col("least.node").alias("centre")), "region-centres")
+    near = sets.join(least, "region").where("weight + least <= room and node != centre").select("node", "centre")
+    middle = members.select(F.col("node").alias("centre"), F.col("component").alias("dst"))
+    links = near.join(members.hint("merge"), "node").join(stored(least.select("centre").join(middle, "centre"), "region-centres"), "centre")
+    return least, links.where("component != dst").select(F.col("component").alias("src"), "dst").distinct()
+
+
+def crowded_pairs(sets: DataFrame, least: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst, a, b)``: all other pairs of a region that can be similar,
+    are in different components ``a`` and ``b`` and have a stray.
+
+    They share entries of their rests.  These are put in one order, rare ones
+    first.  Of two similar sets, the beginnings that remain without the least
+    possible overlap have an entry in common.  This holds for any order, so
+    counts of buckets will do.  The set of less weight needs the shorter
+    beginning.
+    """
+
+    def buckets(region: np.ndarray, value: np.ndarray) -> np.ndarray:
+        return (mixed(value ^ mixed(region.view(np.uint64))) % np.uint64(BUCKETS)).astype(np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for some in pieces(batch, 0):
-                found, _ = shingle_sets(some.column(0), size)
-                total += np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+            owner, value = _lists(batch.column(1))
+            total += np.bincount(buckets(batch.column(0).to_numpy()[owner], value), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counted = sets.select("region", "rest").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(BUCKETS, np.int64)
     common[counted.column("bucket").to_numpy()] = counted.column("n").to_numpy()
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in pieces(batch, 3):
-                found, first = shingle_sets(some.column(3), size)
-                owner = np.repeat(np.arange(len(some)), np.diff(first))
-                found = found[np.lexsort((found, common[(found % np.uint64(BUCKETS)).astype(np.int64)], owner))]
-                place, n = np.arange(len(found)) - first[owner], np.diff(first)[owner]
-                kept = place <= n - -(-percent * n // 100)
-                found, owner, place, n = found[kept], owner[kept], place[kept], n[kept]
-                short = place <= n - -(-2 * percent * n // (100 + percent))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), *[some.column(i).take(pa.array(owner)) for i in range(3)],
-                     pa.array(n), pa.array(place), pa.array(short)],
-                    ["shingle", "node", "component", "stray", "n", "place", "short"])
-
-    begun = stored(texts.select("node", "component", "stray", "text").mapInArrow(
-        begin, "shingle long, node long, component long, stray boolean, n long, place long, short boolean"), "rare-shingles")
+        for some in batches:
+            region, weight, room, least = (some.column(i).to_numpy() for i in (0, 4, 5, 6))
+            owner, value = _lists(some.column(7))
+            order = np.lexsort((value, common[buckets(region[owner], value)], owner))
+            value, n = value[order], np.bincount(owner, minlength=len(some))
+            place, n = np.arange(len(owner)) - (np.cumsum(n) - n)[owner], n[owner]
+            # Pairs that need not share an entry are linked already.
+            shared, more = (np.maximum(1, -((room - weight - w) // (100 + percent)))[owner] for w in (least, weight))
+            kept = place <= n - shared
+            owner = pa.array(owner[kept])
+            yield pa.RecordBatch.from_arrays(
+                [*[some.column(i).take(owner) for i in range(6)], pa.array(value[kept].view(np.int64)),
+                 pa.array((n - place)[kept]), pa.array((place <= n - more)[kept])],
+                ["region", "node", "component", "stray", "weight", "room", "entry", "remaining", "short"])
+
+    begun = stored(sets.join(least, "region").join(members.hint("merge"), "node").select(
+        "region", "node", "component", "stray", "weight", "room", "least", "rest").mapInArrow(
+        begin, "region long, node long, component long, stray boolean, weight long, room long, entry long, remaining long, short boolean"),
+        "rare-differences")
 
     def meet(small: DataFrame, large: DataFrame) -> DataFrame:
-        a, b = small.where("short").alias("a"), large.alias("b")
-        # At their first common shingle, this many can still be shared.
-        left = "least(a.n - a.place, b.n - b.place)"
-        return a.join(b.hint("merge"), F.expr(
-            f"a.shingle = b.shingle and a.component != b.component and (a.n < b.n or a.n = b.n and a.node < b.node)"
-            f" and {100 + percent} * {left} >= {percent} * (a.n + b.n)")).select(
+        # At their first common entry, this many can still be shared.
+        return small.where("short").alias("a").join(large.alias("b").hint("merge"), F.expr(
+            "a.entry = b.entry and a.region = b.region and a.component != b.component"
+            " and (a.weight < b.weight or a.weight = b.weight and a.node < b.node)"
+            f" and a.weight + b.weight <= a.room + {100 + percent} * least(a.remaining, b.remaining)")).select(
             F.col("a.node").alias("src"), F.col("b.node").alias("dst"), F.col("a.component").alias("a"), F.col("b.component").alias("b"))
 
     return meet(begun.where("stray"), begun).union(meet(begun.where("not stray"), begun.where("stray"))).distinct()
@@ -292,25 +398,27 @@ def joined_components(members: DataFrame, links: DataFrame) -> DataFrame:
         "node", F.coalesce("_joined", "component").alias("component")), "members")
 
 
-def linked_components(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(node, component)`` for the nodes of the candidate pairs ``(src, dst,
-    alike)``: all candidates in different components have been compared."""
-    members = stored(pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().select(
-        "node", F.col("node").alias("component")), "members")
+def linked_components(nodes: DataFrame, nearest: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(node, component)`` for the nodes that have a candidate, ``nearest``
+    being the first one of each: all candidates in different components have
+    been compared."""
     # At first every node is a component of its own.
-    apart = pairs.select("src", "dst", "alike", F.col("src").alias("a"), F.col("dst").alias("b"))
-    for _ in range(ROUNDS):
-        # Among equally similar ones any will do; a hash keeps one node from
-        # becoming the partner of thousands.
-        either = apart.withColumn("node", F.explode(F.array("src", "dst")))
-        best = F.max(F.struct("alike", F.xxhash64("src", "dst").alias("_any"), "src", "dst", "a", "b"))
-        nearest = stored(either.groupBy("node").agg(best.alias("best")).select("best.src", "best.dst", "best.a", "best.b").distinct(), "nearest")
-        members = joined_components(members, stored(confirm(nearest, texts, size, percent), "links"))
-        left, right = (members.select(F.col("node").alias(end), F.col("component").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
-        untried = apart.select("src", "dst", "alike").join(nearest.select("src", "dst").hint("merge"), ["src", "dst"], "left_anti")
-        apart = stored(untried.join(left.hint("merge"), "src").join(right.hint("merge"), "dst").where("a != b"), "apart")
-    members = joined_components(members, stored(confirm(apart, texts, size, percent), "links"))
-    return members
+    members = nearest.select("node", F.col("node").alias("component"))
+    compared = []
+    for turn in range(1, ROUNDS + 1):
+        pairs = nearest.select("src", "dst", "a", "b").distinct()
+        members = joined_components(members, stored(confirm(pairs, texts, size, percent), "links"))
+        compared.append(pairs.select("src", "dst"))
+        # Nodes without a neighbour outside their component will not get one.
+        tried = nearest.select("node", F.when(F.col("node") == F.col("src"), F.col("dst")).otherwise(F.col("src")).alias("tried"))
+        open_nodes = stored(nodes.join(tried.hint("merge"), "node").join(members.hint("merge"), "node"), "open-nodes")
+        found = forest_neighbours(open_nodes, percent / 100, every=turn == ROUNDS)
+        if turn < ROUNDS:
+            nearest = nearest_pairs(found)
+    rest = found.where("dst is not null").select("src", "dst", "a", "b").distinct()
+    for pairs in compared:
+        rest = rest.join(pairs.hint("merge"), ["src", "dst"], "left_anti")
+    return joined_components(members, stored(confirm(stored(rest, "apart"), texts, size, percent), "links"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -330,19 +438,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     classes = stored(usable.groupBy("set_a", "set_b").agg(F.min("node").alias("first")), "equal-sets")
     firsts = classes.select(F.col("first").alias("node")).distinct()
     nodes = stored(usable.select("node", "signature").join(firsts.hint("merge"), "node").dropDuplicates(["node"]), "distinct-sets")
-    pairs, crowds = candidate_pairs(nodes, percent / 100)
-    pairs = stored(pairs, "candidates")
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).union(crowds.select("node")).distinct()
+    own = F.col("node")
+    neighbours = forest_neighbours(nodes.select("node", own.alias("component"), own.alias("tried"), "signature"), percent / 100)
+    nearest = nearest_pairs(neighbours)
+    crowds = neighbours.where("dst is null").select("tree", "order", "node")
+    wanted = nearest.select("node").union(crowds.select("node")).distinct()
     texts = stored(ids.where("text is not null").join(wanted.hint("merge"), "node"), "candidate-texts")
 
-    found = linked_components(pairs, texts, shingle_words, percent)
+    found = linked_components(nodes, nearest, texts, shingle_words, percent)
     divided = stored(divided_crowds(crowds, found), "divided-crowds")
     if not divided.isEmpty():
-        texts = stored(texts.join(divided.hint("merge"), "node"), "crowded-texts")
-        apart = stored(crowded_pairs(texts, shingle_words, percent), "crowded-pairs")
         # Nodes of crowds that are in no candidate pair are components of their own.
-        everyone = stored(found.union(divided.select("node", "component").join(found.select("node").hint("merge"), "node", "left_anti")), "members")
-        found = joined_components(everyone, stored(confirm(apart, texts, shingle_words, percent), "links"))
+        found = stored(found.union(divided.select("node", "component").join(found.select("node").hint("merge"), "node", "left_anti")), "members")
+        # Crowds with a node in common are one region.
+        regions = components(divided.select(F.explode("heads").alias("src"), F.col("node").alias("dst"))).withColumnRenamed("component", "region")
+        crowded = stored(texts.join(divided.select("node", "stray").hint("merge"), "node").join(regions.hint("merge"), "node"), "crowded-texts")
+        rests = crowd_differences(crowded, shingle_words, percent)
+        least, links = central_links(rests, found)
+        found = joined_components(found, stored(links, "links"))
+        apart = stored(crowded_pairs(rests, least, found, percent), "crowded-pairs")
+        found = joined_components(found, stored(confirm(apart, texts, shingle_words, percent), "links"))
 
     named = stored(classes.join(found.withColumnRenamed("node", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("_component")), "components")
