@@ -9,7 +9,7 @@ return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.contamination import find_contamination, is_contaminated
@@ -27,6 +27,13 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"), F.col("text"))
 
 
+def _known_by() -> Column:
+    """The id of a document.  One without an id is known by its text, as a
+    number above all usual ids, so that documents with an id come first."""
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return F.coalesce(F.col("doc_id").cast("long"), F.when(F.col("text").isNotNull(), by_text))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones does not take
     for toxic."""
@@ -39,10 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     smallest id, and one row of it if several share the id.  Documents without
     an id are known by their text, and stay if no document with an id is like
     them.  Those without id and text all stay."""
-    # Above all usual ids, so that documents with an id come first.
-    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    key = F.coalesce(F.col("doc_id").cast("long"), F.when(F.col("text").isNotNull(), by_text))
-    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"), key.alias("_id"), F.col("text"))
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"), _known_by().alias("_id"), F.col("text"))
     groups = near_duplicates(named, key="_id")
     repeated = stored(groups.where(F.col("_id") != F.col("component_id")).select("_id").distinct(), "repeated-documents")
     # The list grows with the documents, so it is not broadcast.
@@ -59,10 +63,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    mix = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
+    named = docs.select(_known_by().alias("_id"), "text", "source")
+    mix = mix_sources(named, key="_id").groupBy("_id").agg(F.max("copies").cast("int").alias("_copies"))
     mix = stored(mix.where("_copies > 0"), "mix")
     # One row for each document: too many to broadcast.
-    taken = docs.join(mix.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    taken = docs.join(mix.hint("merge"), _known_by().eqNullSafe(F.col("_id")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
