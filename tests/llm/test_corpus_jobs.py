@@ -329,6 +329,13 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
     assert found == sorted([(1, first), (3, second), (None, third), (None, None), (None, None), (5, None)], key=str)
 
 
+def test_pipeline_mixes_documents_without_ids_one_by_one(spark):
+    # One source alone is taken one and a half times.
+    docs = spark.createDataFrame([(None, sentence(i, 20), "en", "s", None) for i in range(200)], DOCUMENT)
+    taken = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert taken.columns == docs.columns and abs(taken.count() - 300) <= 2
+
+
 def test_pipeline_of_odd_tables(spark, odd_dir, scratch):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for name in ("labels", "benchmark"):
