@@ -83,6 +83,27 @@ def test_near_duplicates_within_a_template_are_all_found(spark):
     assert rows_of(found) == expected
 
 
+def test_near_duplicates_within_a_template_do_not_meet_all_others(spark, monkeypatch):
+    # 500 forms with 8 to 39 of 300 words filled in anywhere.
+    draw, texts = random.Random(7), []
+    for i in range(500):
+        words = [f"f{at}" for at in range(300)]
+        for at in draw.sample(range(300), draw.randrange(8, 40)):
+            words[at] = f"x{draw.randrange(10**9)}"
+        texts.append((i, " ".join(words)))
+    search_crowds, compared = near_duplicates.crowded_pairs, []
+
+    def counted(*args):
+        pairs = search_crowds(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "crowded_pairs", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), shingle_words=2)
+    assert rows_of(found) == plain.near_duplicate_rows(texts)
+    assert 0 < sum(compared) < 500 * 499 // 2 // 10
+
+
 def test_near_duplicates_of_odd_rows(spark, nothing):
     assert near_duplicates.near_duplicates(nothing).collect() == []
     rows = [(None, "same words in both"), (4, "same words in both"), (4, "same words in both"), (2, None)]
