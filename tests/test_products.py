@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -112,6 +113,17 @@ def test_category_orders_match_a_search_user_by_user(spark, odd_dir):
     assert visits.usual_category_order(tables[0].limit(0), tables[1]).collect() == []
 
 
+def test_many_categories_bought_on_one_day_are_not_combined(spark):
+    # Each user buys 40 categories on one day, which have 2**40 subsets, and one more on the next.
+    names = [f"c{n:02}" for n in range(40)]
+    receipts = spark.createDataFrame([(f"{user}{day}", user, datetime(2020, 5, day)) for user in "ab" for day in (1, 2)],
+                                     "receipt_id string, user_id string, receipt_purchase_date timestamp_ntz")
+    items = spark.createDataFrame([(f"{user}1", name) for user in "ab" for name in names] + [("a2", "later"), ("b2", "later")],
+                                  "rewards_receipt_id string, category string")
+    found = {tuple(r.categories): r.n_users for r in visits.usual_category_order(items, receipts).collect()}
+    assert found == {order: 2 for name in names for order in ((name,), (name, "later"))} | {("later",): 2}
+
+
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
 def test_estimates_of_every_span_are_within_bounds(spark, request, which):
     tables_dir = request.getfixturevalue(which)
