@@ -4,6 +4,7 @@ pruned, no batch job evaluates Python per row and none joins without keys."""
 import contextlib
 import inspect
 import io
+import re
 
 from tillroll.plans import analyses, exports, mining, reports, uploads
 
@@ -33,3 +34,9 @@ def test_batch_jobs_stay_in_the_jvm(spark, small_dir):
             plan = _plan(job(spark, small_dir))
             assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
             assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_item_copies_are_counted_in_partitions_of_bounded_size(spark, small_dir):
+    # Each count holds its rows in memory, so none may follow a scan of whole files directly.
+    tree = _plan(analyses.dedup_receipt_items_job(spark, small_dir)).split("(1)")[0] + "Scan"
+    assert re.findall("HashAggregate|Exchange|Scan", tree)[:5] == ["HashAggregate", "Exchange", "HashAggregate", "Exchange", "Scan"]

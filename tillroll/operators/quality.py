@@ -43,8 +43,15 @@ def latest_receipt_versions(receipts: DataFrame) -> DataFrame:
 
 def dedup_receipt_items(items: DataFrame) -> DataFrame:
     """Distinct item rows (all 13 columns equal, NULL equal to NULL) with
-    ``n_copies``, the number of input rows equal to each."""
-    return items.groupBy(*ITEM_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    ``n_copies``, the number of input rows equal to each.
+
+    Most rows have no copy, so each task keeps nearly all its rows in memory
+    to find the copies among them.  The rows are first dealt into partitions
+    of the advisory size, so this does not grow with the files, and many
+    copies of one row are still counted by many tasks.
+    """
+    dealt = items.withColumn("_row", F.monotonically_increasing_id()).hint("rebalance", "_row")
+    return dealt.groupBy(*ITEM_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def mask_item_commas(items: DataFrame) -> DataFrame:
