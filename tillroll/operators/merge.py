@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tillroll.schemas import ITEM_COLUMNS, RECEIPT_COLUMNS
 from tillroll.sources.uploads import LOADED_ITEM_LINES_SQL, LOADED_RECEIPT_LINES_SQL
 
+# Bits of the marks for replaced receipts: 16 MB, however many there are.
+MARKS = 1 << 27
+
 
 def _ranked_records(receipts: DataFrame, uploaded: DataFrame) -> DataFrame:
     """``receipt_id``, ``modify_date`` and ``ranked``, by which records of a
@@ -56,6 +59,22 @@ def receipt_version_history(receipts: DataFrame, uploaded: DataFrame) -> DataFra
     return versions.withColumn("valid_until", following).select(*[F.col(f"best.row.{c}").alias(c) for c in RECEIPT_COLUMNS], "valid_until")
 
 
+def without_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is in none of the distinct ``ids``.
+
+    Each id marks one bit by its hash.  Rows without a mark are none of the
+    ids and stay where they are; only the others are shuffled and compared.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(MARKS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = ids.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket", "left").withColumn(
+        "_marked", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)))
+    compared = marked.where("_marked").select(*rows.columns).join(ids, column, "left_anti")
+    return marked.where("not _marked").select(*rows.columns).unionByName(compared)
+
+
 def upsert_receipt_items(items: DataFrame, uploaded: DataFrame) -> DataFrame:
     """Replace the items of every receipt id found in the uploads.
 
@@ -65,7 +84,7 @@ def upsert_receipt_items(items: DataFrame, uploaded: DataFrame) -> DataFrame:
     """
     fresh = uploaded.where(F.col("rewards_receipt_id").isNotNull())
     replaced_ids = fresh.select("rewards_receipt_id").distinct()
-    kept = items.join(replaced_ids, "rewards_receipt_id", "left_anti").select(*ITEM_COLUMNS)
+    kept = without_ids(items.select(*ITEM_COLUMNS), replaced_ids, "rewards_receipt_id")
     ranked = F.struct(
         F.col("file_name").alias("k1"), F.col("line_no").alias("k2"), F.struct(*ITEM_COLUMNS).alias("row")
     )
