@@ -104,6 +104,37 @@ def test_near_duplicates_within_a_template_do_not_meet_all_others(spark, monkeyp
     assert 0 < sum(compared) < 500 * 499 // 2 // 10
 
 
+def test_near_duplicates_of_a_crowd_grow_with_its_size(spark, monkeypatch):
+    # 300 forms with 180 of 210 words in common are 0.74 alike: no two are linked.
+    form, texts = sentence(5, 180).split(" "), []
+    for i in range(300):
+        texts.append((i, " ".join(form[:90] + sentence(10_000 + i, 30, 10**9).split(" ") + form[90:])))
+    rows = {"confirm": 0, "components": 0}
+
+    def counted(name, function):
+        def run(table, *args):
+            rows[name] += table.count()
+            return function(table, *args)
+        return run
+
+    for name in rows:
+        monkeypatch.setattr(near_duplicates, name, counted(name, getattr(near_duplicates, name)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), shingle_words=2)
+    assert {(r[0], r[2]) for r in rows_of(found)} == {(i, i) for i in range(300)}
+    # Pairs compared, and links followed to tell which crowds have a node in common.
+    assert 0 < rows["confirm"] < 3 * 300
+    assert 0 < rows["components"] < 300
+
+
+def test_components_of_chains_rings_and_loops(spark):
+    draw = random.Random(3)
+    ids = draw.sample(range(10**6), 400)
+    links = list(zip(ids[:250], ids[1:250])) + list(zip(ids[250:399], ids[251:399])) + [(ids[398], ids[250]), (ids[399], ids[399])]
+    found = near_duplicates.components(spark.createDataFrame(links, "src long, dst long"))
+    groups = [ids[:250], ids[250:399], ids[399:]]
+    assert sorted(map(tuple, found.collect())) == sorted((i, min(group)) for group in groups for i in group)
+
+
 def test_near_duplicates_of_odd_rows(spark, nothing):
     assert near_duplicates.near_duplicates(nothing).collect() == []
     rows = [(None, "same words in both"), (4, "same words in both"), (4, "same words in both"), (2, None)]

@@ -9,7 +9,8 @@ Candidates are confirmed on the full sets.  Pairs within one component need no
 comparison, so in each of a few rounds a node meets only its most similar
 neighbour outside its component; this joins all but a few of the groups.  The
 trees are then sorted again, with only the nodes that still had such a
-neighbour.  The last time, all neighbours in different components are compared.
+neighbour.  The last time, all neighbours in different components are compared,
+but for those in one crowd.
 
 Where many texts share a template, more nodes have a common beginning than are
 neighbours.  Such a crowd can hold links that no tree shows.  If its nodes are
@@ -106,10 +107,10 @@ def _found(n: int, **columns) -> pa.RecordBatch:
 
 def _neighbours(least: float, every: bool):
     """A function over nodes sorted by tree and minhashes that returns pairs
-    of neighbours in different components (all if ``every``, else the most
-    similar one of each node), the nodes whose common beginning reaches beyond
-    their neighbours, and the first and last nodes of each partition, whose
-    neighbours may be in another one."""
+    of neighbours in different components (all that are not in one crowd if
+    ``every``, else the most similar one of each node), the nodes whose common
+    beginning reaches beyond their neighbours, and the first and last nodes of
+    each partition, whose neighbours may be in another one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: pa.Table | None = None
@@ -125,6 +126,7 @@ def _neighbours(least: float, every: bool):
             order = np.frombuffer(b"".join(both.column("order").to_pylist()), ">u2").reshape(len(both), DEPTH)
             short = np.frombuffer(b"".join(both.column("short").to_pylist()), np.uint8).reshape(len(both), HASHES)
             met = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            crowded = np.zeros(len(both), bool)
             for apart in range(1, min(NEIGHBOURS + 1, len(both) - 1) + 1):
                 left = np.arange(max(0, old - apart), len(both) - apart)
                 left = left[(order[left, :LEAST_DEPTH] == order[left + apart, :LEAST_DEPTH]).all(axis=1)]
@@ -132,6 +134,7 @@ def _neighbours(least: float, every: bool):
                 right = left + apart
                 if apart > NEIGHBOURS:
                     crowd = np.union1d(left, right)
+                    crowded[crowd] = True
                     yield _found(len(crowd), node=node[crowd], tree=tree[crowd],
                                  order=[row.tobytes() for row in order[crowd, :LEAST_DEPTH]])
                     continue
@@ -140,6 +143,10 @@ def _neighbours(least: float, every: bool):
                 alike = (short[left] == short[right]).mean(axis=1)
                 met.append((left[alike >= least], right[alike >= least], alike[alike >= least]))
             left, right, alike = (np.concatenate(x) for x in zip(*met))
+            if every:
+                # The search of crowds finds the links within them.
+                apart = ~(crowded[left] & crowded[right])
+                left, right, alike = left[apart], right[apart], alike[apart]
             swap = node[left] > node[right]
             left, right = np.where(swap, right, left), np.where(swap, left, right)
             # Among equally similar pairs any will do; a hash keeps one node
@@ -217,6 +224,15 @@ def divided_crowds(crowds: DataFrame, found: DataFrame) -> DataFrame:
         F.bool_or(F.col("component") != F.col("most")).alias("stray"), F.collect_set("head").alias("heads"))
 
 
+def crowd_regions(divided: DataFrame) -> DataFrame:
+    """``(node, region)``: crowds with a node in common are one region.  Only the
+    heads of crowds are linked, as many nodes are in the same few crowds."""
+    head = F.array_min("heads")
+    joined = components(divided.select(head.alias("src"), F.explode("heads").alias("dst")).distinct())
+    return stored(divided.select("node", head.alias("head")).join(joined.withColumnRenamed("node", "head").hint("merge"), "head").select(
+        "node", F.col("component").alias("region")), "regions")
+
+
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the value of each entry of a column of lists of numbers."""
     sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
@@ -371,22 +387,33 @@ def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for all linked nodes: the smallest node that can
     be reached.
 
-    In each round a node takes the smallest label among its neighbours' and
-    its own, and then the label of that label, until nothing changes.  The
-    tables of each round are stored, so Spark can split large components when
-    it joins them, and a lost executor repeats one round at most.
+    In each round a node takes the smallest of its neighbours and itself as its
+    label, and then the label of that label, until nothing changes.  Links
+    between different labels are the links of the next round.  At most half of
+    the nodes remain each time, so all rounds together join few more rows than
+    the first.  Their tables are stored, so Spark can split large components
+    when it joins them, and a lost executor repeats one round at most.
     """
-    both = stored(links.select("src", "dst").union(links.select("dst", "src")).distinct(), "links")
-    labels = stored(both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("component")), "labels")
-    while True:
-        near = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("component").alias("near"))
-        lower = stored(labels.join(near, "node").select(
-            "node", F.least("near", "component").alias("component"), (F.col("near") < F.col("component")).alias("changed")), "labels")
-        if lower.where("changed").isEmpty():
-            return lower.select("node", "component")
-        further = lower.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        labels = stored(lower.join(further, "component").select("node", F.col("further").alias("component")), "labels")
+    links, rounds = stored(links.select("src", "dst").distinct(), "links"), []
+    while not rounds or not links.isEmpty():
+        both = links.union(links.select("dst", "src"))
+        labels = stored(both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("component")), "labels")
+        changed = True
+        while changed:
+            further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
+            labels = stored(labels.join(further, "component").select(
+                "node", F.col("further").alias("component"), (F.col("further") < F.col("component")).alias("changed")), "labels")
+            changed = not labels.where("changed").isEmpty()
+        rounds.append(labels.select("node", "component"))
+        ends = [labels.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")) for end in ("src", "dst")]
+        links = stored(links.join(ends[0], "src").join(ends[1], "dst").where("_src != _dst").select(
+            F.least("_src", "_dst").alias("src"), F.greatest("_src", "_dst").alias("dst")).distinct(), "links")
+    found = rounds.pop()
+    while rounds:
+        later = found.select(F.col("node").alias("component"), F.col("component").alias("later"))
+        found = stored(rounds.pop().join(later, "component", "left").select(
+            "node", F.coalesce("later", "component").alias("component")), "labels")
+    return found
 
 
 def joined_components(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -450,8 +477,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     if not divided.isEmpty():
         # Nodes of crowds that are in no candidate pair are components of their own.
         found = stored(found.union(divided.select("node", "component").join(found.select("node").hint("merge"), "node", "left_anti")), "members")
-        # Crowds with a node in common are one region.
-        regions = components(divided.select(F.explode("heads").alias("src"), F.col("node").alias("dst"))).withColumnRenamed("component", "region")
+        regions = crowd_regions(divided)
         crowded = stored(texts.join(divided.select("node", "stray").hint("merge"), "node").join(regions.hint("merge"), "node"), "crowded-texts")
         rests = crowd_differences(crowded, shingle_words, percent)
         least, links = central_links(rests, found)
